@@ -18,7 +18,7 @@ from fixtape.functions import fix
 from fixtape.functions.values import fix_time, to_bigint, to_decimal
 from fixtape.operators.sequence import with_previous
 
-VALUE = F.col("value")
+
 
 
 def _keep(lines: DataFrame, exclude: Iterable[str] = ("value",)) -> list[str]:
@@ -39,7 +39,7 @@ def log_filter(lines: DataFrame, needle: str | None) -> DataFrame:
         return lines.filter(F.lit(False))
     if needle == "":
         return lines
-    return lines.filter(VALUE.contains(F.lit(needle)))
+    return lines.filter(F.col("value").contains(F.lit(needle)))
 
 
 def fix_messages(lines: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def fix_messages(lines: DataFrame) -> DataFrame:
     (the map rendered as ``{tag=value, ...}`` sorted by tag). Blank and plain-text
     lines give an empty map."""
     keep = _keep(lines)
-    unique = lines.select(*keep, fix.last_wins(fix.fields(VALUE)).alias("_u"))
+    unique = lines.select(*keep, fix.last_wins(fix.fields(F.col("value"))).alias("_u"))
     return unique.select(*keep, fix.to_map(F.col("_u")).alias("fields"),
                          fix.render(F.col("_u")).alias("fields_text"))
 
@@ -56,19 +56,19 @@ def log_search(lines: DataFrame, needle: str | None) -> DataFrame:
     """Filter on the raw line, then parse each kept line into a rendered message."""
     kept = log_filter(lines, needle)
     keep = _keep(kept)
-    return kept.select(*keep, fix.render(fix.last_wins(fix.fields(VALUE))).alias("message"))
+    return kept.select(*keep, fix.render(fix.last_wins(fix.fields(F.col("value")))).alias("message"))
 
 
 # --- fields -----------------------------------------------------------------------------
 
 def fix_fields(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One row per accepted field: ``pos`` (0-based token index), ``tag``, ``val``."""
-    return lines.select(*keep, F.inline(fix.fields(VALUE)))
+    return lines.select(*keep, F.inline(fix.fields(F.col("value"))))
 
 
 def fix_rejects(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One row per non-empty token the parser drops, with ``token`` and ``reason``."""
-    return lines.select(*keep, F.inline(fix.rejected_tokens(VALUE)))
+    return lines.select(*keep, F.inline(fix.rejected_tokens(F.col("value"))))
 
 
 # Default projection spec: (column, tag, kind).
@@ -100,7 +100,7 @@ def fix_columns(lines: DataFrame, spec: Sequence[tuple[str, str, str]] = DEFAULT
                 keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Chosen tags as named, typed columns. ``spec`` lists (column, tag, kind) with kind
     one of string, bigint, decimal, fix_time or flag (true when exactly ``Y``)."""
-    parsed = lines.select(*keep, fix.fields(VALUE).alias("_f"))
+    parsed = lines.select(*keep, fix.fields(F.col("value")).alias("_f"))
     return parsed.select(*keep, *[tag_column(F.col("_f"), tag, kind).alias(name) for name, tag, kind in spec])
 
 
@@ -109,7 +109,7 @@ def fix_entries(lines: DataFrame, start_tag: str = fix.ENTRY_ACTION,
                 keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One row per repeating-group entry: ``entry_pos``, ``header`` map (fields before
     the first entry) and ``entry`` map (the start tag and ``tags``, last value wins)."""
-    parsed = lines.select(*keep, fix.fields(VALUE).alias("_f"))
+    parsed = lines.select(*keep, fix.fields(F.col("value")).alias("_f"))
     exploded = parsed.select(
         *keep,
         fix.to_map(fix.last_wins(fix.header_fields(F.col("_f"), start_tag))).alias("header"),
@@ -121,7 +121,7 @@ def fix_entries(lines: DataFrame, start_tag: str = fix.ENTRY_ACTION,
 
 def _refresh_entries(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Entries of incremental-refresh (35=X) lines, with the line's 34 and 52."""
-    parsed = lines.select(*keep, fix.fields(VALUE).alias("_f"))
+    parsed = lines.select(*keep, fix.fields(F.col("value")).alias("_f"))
     refresh = parsed.filter(fix.last_value(F.col("_f"), fix.MSG_TYPE) == F.lit("X"))
     tags = (fix.ENTRY_TYPE, fix.SYMBOL, fix.ENTRY_PRICE, fix.ENTRY_SIZE)
     out = refresh.select(
@@ -170,7 +170,7 @@ def first_copies(lines: DataFrame) -> DataFrame:
 
 def message_type_counts(lines: DataFrame) -> DataFrame:
     """Lines per (file, msg_type); msg_type null for lines without an accepted 35."""
-    typed = lines.select("file", fix.last_value(fix.fields(VALUE), fix.MSG_TYPE).alias("msg_type"))
+    typed = lines.select("file", fix.last_value(fix.fields(F.col("value")), fix.MSG_TYPE).alias("msg_type"))
     return typed.groupBy("file", "msg_type").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -188,9 +188,9 @@ def tag_profile(lines: DataFrame) -> DataFrame:
 def session_summary(lines: DataFrame) -> DataFrame:
     """One row per log file: lines, messages, blank and text lines, heartbeats, the
     sending-time range and distinct senders."""
-    p = lines.select("file", VALUE, fix.fields(VALUE).alias("_f"))
+    p = lines.select("file", F.col("value"), fix.fields(F.col("value")).alias("_f"))
     p = p.select(
-        "file", VALUE, F.size("_f").alias("_n"),
+        "file", F.col("value"), F.size("_f").alias("_n"),
         fix.last_value(F.col("_f"), fix.MSG_TYPE).alias("_type"),
         fix_time(fix.last_value(F.col("_f"), fix.SENDING_TIME)).alias("_time"),
         fix.last_value(F.col("_f"), fix.SENDER).alias("_sender"),
@@ -198,8 +198,8 @@ def session_summary(lines: DataFrame) -> DataFrame:
     return p.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("_type").alias("messages"),
-        F.count_if(VALUE == "").alias("empty_lines"),
-        F.count_if((VALUE != "") & (F.col("_n") == 0)).alias("text_lines"),
+        F.count_if(F.col("value") == "").alias("empty_lines"),
+        F.count_if((F.col("value") != "") & (F.col("_n") == 0)).alias("text_lines"),
         F.count_if(F.col("_type") == "0").alias("heartbeats"),
         F.min("_time").alias("first_sending_time"),
         F.max("_time").alias("last_sending_time"),
@@ -217,7 +217,7 @@ def sequence_gaps(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
     per-file scan is split into line-id chunks (see :mod:`fixtape.operators.sequence`).
     """
     p = first_copies(lines).filter(F.col("line_id") == F.col("first_line_id"))
-    p = p.select("file", "line_id", fix.fields(VALUE).alias("_f"))
+    p = p.select("file", "line_id", fix.fields(F.col("value")).alias("_f"))
     p = p.select("file", "line_id",
                  tag_column(F.col("_f"), fix.SEQ_NUM, "bigint").alias("seq_num"),
                  fix.last_value(F.col("_f"), fix.POSS_DUP).alias("_pd"))
@@ -234,11 +234,11 @@ def sequence_gaps(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
 def resend_duplicates(lines: DataFrame) -> DataFrame:
     """Verbatim repeats of an earlier non-empty line of the file (kind ``copy``) and
     lines flagged as possible resends with 43=Y (kind ``poss_dup``)."""
-    p = first_copies(lines).select("file", "line_id", "first_line_id", VALUE, fix.fields(VALUE).alias("_f"))
-    p = p.select("file", "line_id", "first_line_id", VALUE,
+    p = first_copies(lines).select("file", "line_id", "first_line_id", F.col("value"), fix.fields(F.col("value")).alias("_f"))
+    p = p.select("file", "line_id", "first_line_id", F.col("value"),
                  tag_column(F.col("_f"), fix.SEQ_NUM, "bigint").alias("seq_num"),
                  (fix.last_value(F.col("_f"), fix.POSS_DUP) == "Y").alias("_pd"))
-    copies = (p.filter((VALUE != "") & (F.col("line_id") > F.col("first_line_id")))
+    copies = (p.filter((F.col("value") != "") & (F.col("line_id") > F.col("first_line_id")))
               .select("line_id", F.lit("copy").alias("kind"), "file", "first_line_id", "seq_num"))
     flagged = (p.filter(F.col("_pd"))
                .select("line_id", F.lit("poss_dup").alias("kind"), "file",
@@ -250,7 +250,7 @@ def heartbeat_gaps(lines: DataFrame, threshold_seconds: float = 60.0, chunk: str
     """Silent periods: consecutive distinct sending times of a file more than
     ``threshold_seconds`` apart (43=Y lines and unreadable times ignored)."""
     from fixtape.functions.buckets import bucket_index
-    p = lines.select("file", fix.fields(VALUE).alias("_f"))
+    p = lines.select("file", fix.fields(F.col("value")).alias("_f"))
     p = p.select("file", fix_time(fix.last_value(F.col("_f"), fix.SENDING_TIME)).alias("t"),
                  fix.last_value(F.col("_f"), fix.POSS_DUP).alias("_pd"))
     times = (p.filter(F.col("t").isNotNull() & ~F.coalesce(F.col("_pd") == "Y", F.lit(False)))

@@ -1,0 +1,16 @@
+"""Log queries against their DuckDB reference SQL on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from fixtape.plans import logs as plans
+from tests.oracle import assert_same, reference_sql
+
+CASES = ["log_filter", "fix_fields", "fix_messages", "fix_rejects", "fix_columns"]
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_matches_reference(spark, sf01, name):
+    df = getattr(plans, name)(spark, sf01)
+    assert assert_same(df, reference_sql(name), sf01) > 0
