@@ -39,7 +39,7 @@ def bucket_start(ts: Column, interval: str) -> Column:
     step = interval_micros(interval)
     offset = _MONDAY_OFFSET_MICROS if interval == "1w" else 0
     us = F.unix_micros(ts) - F.lit(offset)
-    return F.timestamp_micros(F.floor(us / F.lit(step)).cast("long") * F.lit(step) + F.lit(offset))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(step)) + F.lit(offset))
 
 
 def bucket_index(ts: Column, interval: str) -> Column:
@@ -48,7 +48,9 @@ def bucket_index(ts: Column, interval: str) -> Column:
         return F.year(ts) * 12 + F.month(ts) - 1
     step = interval_micros(interval)
     offset = _MONDAY_OFFSET_MICROS if interval == "1w" else 0
-    return F.floor((F.unix_micros(ts) - F.lit(offset)) / F.lit(step)).cast("long")
+    us = F.unix_micros(ts) - F.lit(offset)
+    # us - pmod(us, step) is an exact multiple of step, so the quotient is exact.
+    return ((us - F.pmod(us, F.lit(step))) / F.lit(step)).cast("long")
 
 
 def index_start(index: Column, interval: str) -> Column:

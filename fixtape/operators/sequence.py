@@ -22,7 +22,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     the same ``keys`` in ``order`` (null on a key's first row).
 
     ``chunk`` must be non-decreasing in ``order`` within a key (a bucket of the first
-    order column). Rows are assumed distinct in ``keys + order``.
+    order column). Rows are assumed distinct in ``keys + order``. Null keys form
+    their own group, as in a window.
     """
     keys, order, values = list(keys), list(order), list(values)
     df = df.withColumn("_chunk", chunk)
@@ -37,9 +38,10 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
                                    F.struct(*order)).alias("_last")))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
     carry = last_in_chunk.select(*keys, "_chunk", F.lag("_last").over(wc).alias("_carry"))
-    joined = inner.join(carry, on=[*keys, "_chunk"], how="left")
+    cond = [inner[k].eqNullSafe(carry[k]) for k in [*keys, "_chunk"]]
+    joined = inner.join(carry, on=cond, how="left")
     out = joined.select(
-        *[c for c in df.columns if c != "_chunk"],
+        *[inner[c] for c in df.columns if c != "_chunk"],
         *[F.when(F.col("_first"), F.col("_carry")[v]).otherwise(F.col(f"_lag_{v}")).alias(prefix + v)
           for v in values],
     )
