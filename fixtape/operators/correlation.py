@@ -18,33 +18,6 @@ _SUMS_SCHEMA = ("symbol_a string, symbol_b string, n long, sx double, sy double,
                 "sxx double, syy double, sxy double")
 
 
-def _pair_sums(batches):
-    import numpy as np
-    import pandas as pd
-
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    wide = pdf.pivot_table(index="bar_start", columns="symbol", values="log_return", aggfunc="first")
-    symbols = np.array(wide.columns, dtype=object)
-    x = wide.to_numpy(dtype="float64")
-    m = ~np.isnan(x)
-    xv = np.where(m, x, 0.0)
-    mf = m.astype("float64")
-    n = mf.T @ mf
-    sx = xv.T @ mf          # sum of a's returns over hours where b is present
-    sxx = (xv * xv).T @ mf
-    sxy = xv.T @ xv
-    ia, ib = np.triu_indices(len(symbols), k=1)
-    keep = n[ia, ib] > 0
-    ia, ib = ia[keep], ib[keep]
-    yield pd.DataFrame({
-        "symbol_a": symbols[ia], "symbol_b": symbols[ib], "n": n[ia, ib].astype("int64"),
-        "sx": sx[ia, ib], "sy": sx[ib, ia], "sxx": sxx[ia, ib], "syy": sxx[ib, ia], "sxy": sxy[ia, ib],
-    })
-
-
 def pairwise_correlation(returns: DataFrame, min_overlap: int = 24) -> DataFrame:
     """One row per unordered symbol pair (``symbol_a < symbol_b``) with at least
     ``min_overlap`` common hours: ``overlap`` and Pearson ``correlation`` (null when
@@ -53,6 +26,32 @@ def pairwise_correlation(returns: DataFrame, min_overlap: int = 24) -> DataFrame
     ``returns`` holds (symbol, bar_start, log_return) with non-null returns. Hours
     are hash-partitioned so each hour's returns sit in one task.
     """
+    def _pair_sums(batches):
+        import numpy as np
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        wide = pdf.pivot_table(index="bar_start", columns="symbol", values="log_return", aggfunc="first")
+        symbols = np.array(wide.columns, dtype=object)
+        x = wide.to_numpy(dtype="float64")
+        m = ~np.isnan(x)
+        xv = np.where(m, x, 0.0)
+        mf = m.astype("float64")
+        n = mf.T @ mf
+        sx = xv.T @ mf          # sum of a's returns over hours where b is present
+        sxx = (xv * xv).T @ mf
+        sxy = xv.T @ xv
+        ia, ib = np.triu_indices(len(symbols), k=1)
+        keep = n[ia, ib] > 0
+        ia, ib = ia[keep], ib[keep]
+        yield pd.DataFrame({
+            "symbol_a": symbols[ia], "symbol_b": symbols[ib], "n": n[ia, ib].astype("int64"),
+            "sx": sx[ia, ib], "sy": sx[ib, ia], "sxx": sxx[ia, ib], "syy": sxx[ib, ia], "sxy": sxy[ia, ib],
+        })
+
     r = returns.select("symbol", "bar_start", "log_return").repartition("bar_start")
     partial = r.mapInPandas(_pair_sums, _SUMS_SCHEMA)
     # Symbols are ordered in each task by their binary order (pandas sorts pivot

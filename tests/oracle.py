@@ -11,12 +11,23 @@ from pathlib import Path
 
 import duckdb
 
-PLANS = Path(__file__).resolve().parent.parent / "fixtape" / "plans"
+PACKAGE = Path(__file__).resolve().parent.parent / "fixtape"
+PLANS = PACKAGE / "plans"
+STREAMING = PACKAGE / "streaming"
+SQL_DIRS = (PLANS, STREAMING)
 TABLES = ("fix_lines", "api_responses", "trade_ticks", "book_events", "feed_records")
 
 
 def reference_sql(name: str) -> str:
-    return (PLANS / f"{name}.sql").read_text()
+    for folder in SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(name)
+
+
+def reference_names() -> list[str]:
+    return sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql"))
 
 
 def _norm(v):

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import inspect
-from pathlib import Path
-
 import pytest
 
-from fixtape.plans import logs, market, responses
-from tests.oracle import PLANS, assert_same, reference_sql
+from fixtape.plans import feed, logs, market, responses
+from fixtape.streaming import jobs
+from tests.oracle import assert_same, reference_names, reference_sql
 
-MODULES = (logs, responses, market)
+MODULES = (logs, responses, market, feed, jobs)
 
 
 def _plan(name: str):
@@ -21,7 +20,7 @@ def _plan(name: str):
     raise LookupError(name)
 
 
-NAMES = sorted(p.stem for p in Path(PLANS).glob("*.sql"))
+NAMES = reference_names()
 
 
 @pytest.mark.parametrize("name", NAMES)
