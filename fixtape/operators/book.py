@@ -79,10 +79,13 @@ def liquidity_bands(book: DataFrame, bands_bps=BANDS_BPS) -> DataFrame:
     come from a literal array, so no level is compared with another symbol's mid.
     """
     q = best_quotes(book).filter(F.col("best_bid").isNotNull() & F.col("best_ask").isNotNull())
-    mids = q.select("symbol", ((F.col("best_bid") + F.col("best_ask")) / 2).alias("mid"))
-    lv = book.join(mids, "symbol").select("symbol", "side", "price", "qty", "mid",
+    # Twice the mid keeps the band test in exact decimal arithmetic:
+    # |price - mid| <= mid * bps / 10000  <=>  |2 * price - 2 * mid| * 10000 <= 2 * mid * bps.
+    mids = q.select("symbol", (F.col("best_bid") + F.col("best_ask")).alias("twice_mid"))
+    lv = book.join(mids, "symbol").select("symbol", "side", "price", "qty", "twice_mid",
                                           F.explode(F.array(*[F.lit(b) for b in bands_bps])).alias("band_bps"))
-    within = F.abs(F.col("price") - F.col("mid")) <= F.col("mid") * F.col("band_bps") / F.lit(10000)
+    within = (F.abs(F.col("price") * 2 - F.col("twice_mid")) * F.lit(10000)
+              <= F.col("twice_mid") * F.col("band_bps"))
     sides = book.join(mids.select("symbol"), "symbol").select("symbol", "side").distinct()
     hits = lv.filter(within).groupBy("symbol", "side", "band_bps").agg(
         F.sum("qty").cast(SUM_T).alias("qty"),

@@ -1,6 +1,8 @@
 -- Every bus record as a parsed message row (null value gives null fields).
 WITH rec AS (
-    SELECT topic, "partition", "offset", "timestamp", "key", value, try(decode(value)) AS text FROM feed_records
+    SELECT topic, "partition", "offset", "timestamp", "key", value, try(decode(value)) IS NOT NULL AS ok8,
+           coalesce(try(decode(value)), replace(regexp_replace(CAST(value AS VARCHAR), '\\x[89A-F][0-9A-F]', chr(65533), 'g'), '\x01', chr(1))) AS text
+    FROM feed_records
 ), tok AS (
     SELECT topic, "partition", "offset",
            unnest(string_split(text, chr(1))) AS token,
@@ -16,7 +18,7 @@ WITH rec AS (
     FROM last GROUP BY topic, "partition", "offset"
 ), joined AS (
     SELECT r.topic, r."partition", r."offset", r."timestamp", try(decode(r."key")) AS "key",
-           r.value IS NOT NULL AND r.text IS NOT NULL AS valid_utf8,
+           r.value IS NOT NULL AND r.ok8 AS valid_utf8,
            CASE WHEN r.value IS NOT NULL THEN coalesce(m.fields, MAP {}::MAP(VARCHAR, VARCHAR)) END AS fields
     FROM rec r LEFT JOIN maps m USING (topic, "partition", "offset")
 )

@@ -1,7 +1,7 @@
 -- Hourly trade bars per symbol from the bus, one document per symbol and hour; retried values count once.
 WITH rec AS (
-    SELECT min("partition") AS "partition", min("offset") AS "offset", decode(value) AS text FROM feed_records
-    WHERE topic = 'md.fix.incremental' AND value IS NOT NULL AND try(decode(value)) IS NOT NULL
+    SELECT min("partition") AS "partition", min("offset") AS "offset", min(coalesce(try(decode(value)), replace(regexp_replace(CAST(value AS VARCHAR), '\\x[89A-F][0-9A-F]', chr(65533), 'g'), '\x01', chr(1)))) AS text FROM feed_records
+    WHERE topic = 'md.fix.incremental' AND value IS NOT NULL
     GROUP BY value
 ), tok AS (
     SELECT "partition", "offset",

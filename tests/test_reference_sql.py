@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import os
 import pytest
 
 from fixtape.plans import feed, logs, market, responses
@@ -24,6 +25,9 @@ NAMES = reference_names()
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, sf01, name):
-    df = _plan(name)(spark, sf01)
-    assert_same(df, reference_sql(name), sf01)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_query_matches_reference_sql(spark, data_root, tables, name):
+    """``odd`` holds nulls, repeated rows and repeated keys in every table."""
+    folder = os.path.join(data_root, tables)
+    df = _plan(name)(spark, folder)
+    assert_same(df, reference_sql(name), folder)
