@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 
 SOH = "\u0001"
 ACCEPTED_FIELD = r"\A[^=]*=[^=]+=*\z"
+# The same acceptance rule applied to a whole line at once: a token starts at the
+# line start or after SOH, has a tag without '=', one '=', a non-empty value without
+# '=', any trailing '=', and ends at SOH or the line end. Group 1 is the tag, group
+# 2 the value. One native regex pass replaces a split plus per-token tests.
+LINE_FIELD = r"(?:\A|(?<=\x01))([^=\x01]*)=([^=\x01]+)=*(?=\x01|\z)"
 
 # Tags used by the jobs (FIX 4.4 numbering).
 MSG_TYPE = "35"
@@ -55,7 +60,7 @@ def field_value(token: Column) -> Column:
     return F.substring_index(F.substring_index(token, "=", 2), "=", -1)
 
 
-def fields(value: Column) -> Column:
+def positioned_fields(value: Column) -> Column:
     """Accepted fields of a line in line order: ``array<struct<pos, tag, val>>``.
 
     ``pos`` is the 0-based index of the token in the full SOH split.
@@ -66,6 +71,21 @@ def fields(value: Column) -> Column:
         x["pos"].alias("pos"), field_tag(x["tok"]).alias("tag"), field_value(x["tok"]).alias("val")))
 
 
+def field_tags(value: Column) -> Column:
+    """Tags of the accepted fields of a line, in line order."""
+    return F.regexp_extract_all(value, F.lit(LINE_FIELD), 1)
+
+
+def field_values(value: Column) -> Column:
+    """Values of the accepted fields of a line, in line order."""
+    return F.regexp_extract_all(value, F.lit(LINE_FIELD), 2)
+
+
+def fields(value: Column) -> Column:
+    """Accepted fields of a line in line order: ``array<struct<tag, val>>``."""
+    return F.arrays_zip(field_tags(value).alias("tag"), field_values(value).alias("val"))
+
+
 def rejected_tokens(value: Column) -> Column:
     """Non-empty tokens the parser drops: ``array<struct<pos, token, reason>>``.
 
@@ -98,13 +118,15 @@ def has_tag(field_array: Column, tag: str) -> Column:
 def last_wins(field_array: Column) -> Column:
     """One field per tag, the last occurrence winning, sorted by tag (binary order).
 
-    Sorting by (tag, pos) and keeping an element when the next one has another tag is
+    Used for small arrays such as the fields of one repeating-group entry.
+
+    Sorting by (tag, position) and keeping an element when the next one has another tag is
     O(n log n) per line and independent of ``spark.sql.mapKeyDedupPolicy``. The sorted
     array is bound once through a one-element ``transform`` so it is not re-sorted
     for every element.
     """
-    ordered = F.array_sort(F.transform(field_array, lambda x: F.struct(
-        x["tag"].alias("tag"), x["pos"].alias("pos"), x["val"].alias("val"))))
+    ordered = F.array_sort(F.transform(field_array, lambda x, i: F.struct(
+        x["tag"].alias("tag"), i.alias("pos"), x["val"].alias("val"))))
 
     def keep_last(s: Column) -> Column:
         return F.filter(s, lambda x, i: (i == F.size(s) - 1) | (F.get(s, i + 1)["tag"] != x["tag"]))
@@ -124,8 +146,19 @@ def render(unique_fields: Column) -> Column:
 
 
 def message_map(value: Column) -> Column:
-    """The whole line parsed into a tag-to-value map, last value winning."""
-    return to_map(last_wins(fields(value)))
+    """The whole line parsed into a tag-to-value map, last value winning.
+
+    Built natively with ``map_from_arrays``; a repeated tag keeps its last value under
+    ``spark.sql.mapKeyDedupPolicy=LAST_WIN``, which :func:`fixtape.configure` sets.
+    """
+    return F.map_from_arrays(field_tags(value), field_values(value))
+
+
+def render_map(m: Column) -> Column:
+    """``{tag=value, ...}`` text of a map, entries sorted by tag (binary order)."""
+    entries_sorted = F.array_sort(F.map_entries(m))
+    body = F.array_join(F.transform(entries_sorted, lambda e: F.concat(e["key"], F.lit("="), e["value"])), ", ")
+    return F.concat(F.lit("{"), body, F.lit("}"))
 
 
 def entries(field_array: Column, start_tag: str = ENTRY_ACTION,

@@ -26,6 +26,25 @@ def _keep(lines: DataFrame, exclude: Iterable[str] = ("value",)) -> list[str]:
     return [c for c in lines.columns if c not in skip]
 
 
+def parsed(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus ``_t`` and ``_v``: tags and values of the accepted fields
+    in line order, from one native regex pass each."""
+    return lines.select(*keep, fix.field_tags(F.col("value")).alias("_t"), fix.field_values(F.col("value")).alias("_v"))
+
+
+def _map() -> Column:
+    return F.map_from_arrays(F.col("_t"), F.col("_v"))
+
+
+def _zip() -> Column:
+    return F.arrays_zip(F.col("_t").alias("tag"), F.col("_v").alias("val"))
+
+
+def header_value(m: Column, tag: str, kind: str = "string") -> Column:
+    """Value of ``tag`` in a parsed message map, converted by ``kind``."""
+    return _CONVERTERS[kind](F.try_element_at(m, F.lit(tag)))
+
+
 # --- search -----------------------------------------------------------------------------
 
 def log_filter(lines: DataFrame, needle: str | None) -> DataFrame:
@@ -47,23 +66,22 @@ def fix_messages(lines: DataFrame) -> DataFrame:
     (the map rendered as ``{tag=value, ...}`` sorted by tag). Blank and plain-text
     lines give an empty map."""
     keep = _keep(lines)
-    unique = lines.select(*keep, fix.last_wins(fix.fields(F.col("value"))).alias("_u"))
-    return unique.select(*keep, fix.to_map(F.col("_u")).alias("fields"),
-                         fix.render(F.col("_u")).alias("fields_text"))
+    m = parsed(lines, keep).select(*keep, _map().alias("fields"))
+    return m.select(*keep, "fields", fix.render_map(F.col("fields")).alias("fields_text"))
 
 
 def log_search(lines: DataFrame, needle: str | None) -> DataFrame:
     """Filter on the raw line, then parse each kept line into a rendered message."""
     kept = log_filter(lines, needle)
     keep = _keep(kept)
-    return kept.select(*keep, fix.render(fix.last_wins(fix.fields(F.col("value")))).alias("message"))
+    return kept.select(*keep, fix.render_map(fix.message_map(F.col("value"))).alias("message"))
 
 
 # --- fields -----------------------------------------------------------------------------
 
 def fix_fields(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One row per accepted field: ``pos`` (0-based token index), ``tag``, ``val``."""
-    return lines.select(*keep, F.inline(fix.fields(F.col("value"))))
+    return lines.select(*keep, F.inline(fix.positioned_fields(F.col("value"))))
 
 
 def fix_rejects(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
@@ -91,17 +109,12 @@ _CONVERTERS = {
 }
 
 
-def tag_column(field_array: Column, tag: str, kind: str = "string") -> Column:
-    """Last accepted value of ``tag`` converted by ``kind``; null when missing or bad."""
-    return _CONVERTERS[kind](fix.last_value(field_array, tag))
-
-
 def fix_columns(lines: DataFrame, spec: Sequence[tuple[str, str, str]] = DEFAULT_COLUMNS,
                 keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Chosen tags as named, typed columns. ``spec`` lists (column, tag, kind) with kind
     one of string, bigint, decimal, fix_time or flag (true when exactly ``Y``)."""
-    parsed = lines.select(*keep, fix.fields(F.col("value")).alias("_f"))
-    return parsed.select(*keep, *[tag_column(F.col("_f"), tag, kind).alias(name) for name, tag, kind in spec])
+    m = parsed(lines, keep).select(*keep, _map().alias("_m"))
+    return m.select(*keep, *[header_value(F.col("_m"), tag, kind).alias(name) for name, tag, kind in spec])
 
 
 def fix_entries(lines: DataFrame, start_tag: str = fix.ENTRY_ACTION,
@@ -109,35 +122,34 @@ def fix_entries(lines: DataFrame, start_tag: str = fix.ENTRY_ACTION,
                 keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One row per repeating-group entry: ``entry_pos``, ``header`` map (fields before
     the first entry) and ``entry`` map (the start tag and ``tags``, last value wins)."""
-    parsed = lines.select(*keep, fix.fields(F.col("value")).alias("_f"))
-    exploded = parsed.select(
+    f = parsed(lines, keep).select(*keep, _zip().alias("_f"))
+    exploded = f.select(
         *keep,
-        fix.to_map(fix.last_wins(fix.header_fields(F.col("_f"), start_tag))).alias("header"),
+        F.map_from_entries(fix.header_fields(F.col("_f"), start_tag)).alias("header"),
         F.inline(fix.entries(F.col("_f"), start_tag, tags)),
     )
-    return exploded.select(*keep, "entry_pos", "header",
-                           fix.to_map(fix.last_wins(F.col("items"))).alias("entry"))
+    return exploded.select(*keep, "entry_pos", "header", F.map_from_entries(F.col("items")).alias("entry"))
 
 
 def _refresh_entries(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Entries of incremental-refresh (35=X) lines, with the line's 34 and 52."""
-    parsed = lines.select(*keep, fix.fields(F.col("value")).alias("_f"))
-    refresh = parsed.filter(fix.last_value(F.col("_f"), fix.MSG_TYPE) == F.lit("X"))
+    p = parsed(lines, keep).select(*keep, _map().alias("_m"), _zip().alias("_f"))
+    refresh = p.filter(F.try_element_at("_m", F.lit(fix.MSG_TYPE)) == F.lit("X"))
     tags = (fix.ENTRY_TYPE, fix.SYMBOL, fix.ENTRY_PRICE, fix.ENTRY_SIZE)
     out = refresh.select(
         *keep,
-        tag_column(F.col("_f"), fix.SEQ_NUM, "bigint").alias("seq_num"),
-        tag_column(F.col("_f"), fix.SENDING_TIME, "fix_time").alias("ts"),
+        header_value(F.col("_m"), fix.SEQ_NUM, "bigint").alias("seq_num"),
+        header_value(F.col("_m"), fix.SENDING_TIME, "fix_time").alias("ts"),
         F.inline(fix.entries(F.col("_f"), fix.ENTRY_ACTION, tags)),
     )
-    items = F.col("items")
-    return out.select(
+    e = out.select(*keep, "seq_num", "ts", "entry_pos", F.map_from_entries("items").alias("_e"))
+    return e.select(
         *keep, "seq_num", "ts", "entry_pos",
-        fix.last_value(items, fix.ENTRY_ACTION).alias("action"),
-        fix.last_value(items, fix.ENTRY_TYPE).alias("entry_type"),
-        fix.last_value(items, fix.SYMBOL).alias("symbol"),
-        to_decimal(fix.last_value(items, fix.ENTRY_PRICE)).alias("price"),
-        to_decimal(fix.last_value(items, fix.ENTRY_SIZE)).alias("qty"),
+        header_value(F.col("_e"), fix.ENTRY_ACTION).alias("action"),
+        header_value(F.col("_e"), fix.ENTRY_TYPE).alias("entry_type"),
+        header_value(F.col("_e"), fix.SYMBOL).alias("symbol"),
+        header_value(F.col("_e"), fix.ENTRY_PRICE, "decimal").alias("price"),
+        header_value(F.col("_e"), fix.ENTRY_SIZE, "decimal").alias("qty"),
     )
 
 
@@ -170,7 +182,7 @@ def first_copies(lines: DataFrame) -> DataFrame:
 
 def message_type_counts(lines: DataFrame) -> DataFrame:
     """Lines per (file, msg_type); msg_type null for lines without an accepted 35."""
-    typed = lines.select("file", fix.last_value(fix.fields(F.col("value")), fix.MSG_TYPE).alias("msg_type"))
+    typed = lines.select("file", F.try_element_at(fix.message_map(F.col("value")), F.lit(fix.MSG_TYPE)).alias("msg_type"))
     return typed.groupBy("file", "msg_type").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -188,12 +200,12 @@ def tag_profile(lines: DataFrame) -> DataFrame:
 def session_summary(lines: DataFrame) -> DataFrame:
     """One row per log file: lines, messages, blank and text lines, heartbeats, the
     sending-time range and distinct senders."""
-    p = lines.select("file", F.col("value"), fix.fields(F.col("value")).alias("_f"))
+    p = parsed(lines, ["file", "value"]).select("file", "value", F.size("_t").alias("_n"), _map().alias("_m"))
     p = p.select(
-        "file", F.col("value"), F.size("_f").alias("_n"),
-        fix.last_value(F.col("_f"), fix.MSG_TYPE).alias("_type"),
-        fix_time(fix.last_value(F.col("_f"), fix.SENDING_TIME)).alias("_time"),
-        fix.last_value(F.col("_f"), fix.SENDER).alias("_sender"),
+        "file", F.col("value"), "_n",
+        header_value(F.col("_m"), fix.MSG_TYPE).alias("_type"),
+        header_value(F.col("_m"), fix.SENDING_TIME, "fix_time").alias("_time"),
+        header_value(F.col("_m"), fix.SENDER).alias("_sender"),
     )
     return p.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -217,10 +229,10 @@ def sequence_gaps(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
     per-file scan is split into line-id chunks (see :mod:`fixtape.operators.sequence`).
     """
     p = first_copies(lines).filter(F.col("line_id") == F.col("first_line_id"))
-    p = p.select("file", "line_id", fix.fields(F.col("value")).alias("_f"))
+    p = p.select("file", "line_id", fix.message_map(F.col("value")).alias("_m"))
     p = p.select("file", "line_id",
-                 tag_column(F.col("_f"), fix.SEQ_NUM, "bigint").alias("seq_num"),
-                 fix.last_value(F.col("_f"), fix.POSS_DUP).alias("_pd"))
+                 header_value(F.col("_m"), fix.SEQ_NUM, "bigint").alias("seq_num"),
+                 header_value(F.col("_m"), fix.POSS_DUP).alias("_pd"))
     p = p.filter(F.col("seq_num").isNotNull() & ~F.coalesce(F.col("_pd") == "Y", F.lit(False))).drop("_pd")
     p = with_previous(p, ["file"], ["line_id"], ["seq_num"], F.floor(F.col("line_id") / chunk_lines))
     prev, cur = F.col("prev_seq_num"), F.col("seq_num")
@@ -234,10 +246,11 @@ def sequence_gaps(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
 def resend_duplicates(lines: DataFrame) -> DataFrame:
     """Verbatim repeats of an earlier non-empty line of the file (kind ``copy``) and
     lines flagged as possible resends with 43=Y (kind ``poss_dup``)."""
-    p = first_copies(lines).select("file", "line_id", "first_line_id", F.col("value"), fix.fields(F.col("value")).alias("_f"))
+    p = first_copies(lines).select("file", "line_id", "first_line_id", F.col("value"),
+                                   fix.message_map(F.col("value")).alias("_m"))
     p = p.select("file", "line_id", "first_line_id", F.col("value"),
-                 tag_column(F.col("_f"), fix.SEQ_NUM, "bigint").alias("seq_num"),
-                 (fix.last_value(F.col("_f"), fix.POSS_DUP) == "Y").alias("_pd"))
+                 header_value(F.col("_m"), fix.SEQ_NUM, "bigint").alias("seq_num"),
+                 (header_value(F.col("_m"), fix.POSS_DUP) == "Y").alias("_pd"))
     copies = (p.filter((F.col("value") != "") & (F.col("line_id") > F.col("first_line_id")))
               .select("line_id", F.lit("copy").alias("kind"), "file", "first_line_id", "seq_num"))
     flagged = (p.filter(F.col("_pd"))
@@ -250,9 +263,9 @@ def heartbeat_gaps(lines: DataFrame, threshold_seconds: float = 60.0, chunk: str
     """Silent periods: consecutive distinct sending times of a file more than
     ``threshold_seconds`` apart (43=Y lines and unreadable times ignored)."""
     from fixtape.functions.buckets import bucket_index
-    p = lines.select("file", fix.fields(F.col("value")).alias("_f"))
-    p = p.select("file", fix_time(fix.last_value(F.col("_f"), fix.SENDING_TIME)).alias("t"),
-                 fix.last_value(F.col("_f"), fix.POSS_DUP).alias("_pd"))
+    p = lines.select("file", fix.message_map(F.col("value")).alias("_m"))
+    p = p.select("file", header_value(F.col("_m"), fix.SENDING_TIME, "fix_time").alias("t"),
+                 header_value(F.col("_m"), fix.POSS_DUP).alias("_pd"))
     times = (p.filter(F.col("t").isNotNull() & ~F.coalesce(F.col("_pd") == "Y", F.lit(False)))
              .select("file", "t").distinct())
     times = with_previous(times, ["file"], ["t"], ["t"], bucket_index(F.col("t"), chunk))

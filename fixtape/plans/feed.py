@@ -11,7 +11,7 @@ from fixtape.sources.tables import read_table
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, "feed_records")
+    return read_table(spark, tables_dir, "feed_records", spread=True)
 
 
 def feed_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ DEFAULT_NEEDLE = "55=NEDUEUR"
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, "fix_lines")
+    return read_table(spark, tables_dir, "fix_lines", spread=True)
 
 
 def trade_date_of_file(file: F.Column) -> F.Column:
@@ -111,7 +111,7 @@ def fix_log_book_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     firsts = logs.first_copies(lines).filter(F.col("line_id") == F.col("first_line_id"))
     fresh = firsts.filter(~F.coalesce(
-        fix.last_value(fix.fields(F.col("value")), fix.POSS_DUP) == "Y", F.lit(False)))
+        F.try_element_at(fix.message_map(F.col("value")), F.lit(fix.POSS_DUP)) == "Y", F.lit(False)))
     upd = logs.log_book_updates(fresh.select("line_id", "value"))
     upd = upd.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull()
                      & F.col("price").isNotNull() & F.col("qty").isNotNull())
@@ -151,8 +151,7 @@ ARCHIVE_SCHEMA = T.StructType([
 
 def archive_messages(lines: DataFrame) -> DataFrame:
     """Parsed message rows with typed header fields and the file's trading day."""
-    parsed = lines.select("line_id", "file", fix.last_wins(fix.fields(F.col("value"))).alias("_u"))
-    m = parsed.select("line_id", "file", fix.to_map(F.col("_u")).alias("fields"))
+    m = lines.select("line_id", "file", fix.message_map(F.col("value")).alias("fields"))
 
     def get(tag: str) -> F.Column:
         return F.try_element_at(F.col("fields"), F.lit(tag))

@@ -30,7 +30,7 @@ KLINE_INTERVALS = ("1m", "15m", "1h", "4h", "1d")
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, "api_responses")
+    return read_table(spark, tables_dir, "api_responses", spread=True)
 
 
 def response_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Every job calls :func:`configure` first. It pins the session time zone to UTC,
 because bar buckets, trading dates and the FIX sending time are all defined in
-UTC, and leaves every other setting of the caller's session alone.
+UTC, and sets ``spark.sql.mapKeyDedupPolicy=LAST_WIN`` so that building a map from
+a message whose tag repeats keeps the last value (the FIX parser's rule) instead of
+failing. Every other setting of the caller's session is left alone.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings the jobs rely on and return the session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return spark
 
 

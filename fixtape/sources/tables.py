@@ -8,10 +8,27 @@ from fixtape.schemas import TABLES
 from fixtape.session import table_path
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Table ``name`` stored as ``<tables_dir>/<name>.parquet``, with its declared schema.
 
     Column pruning and filters of later steps reach the Parquet scan, so a job that
-    needs two columns reads two columns.
+    needs two columns reads two columns. ``spread=True`` is for CPU-heavy parsing of
+    text columns; see :func:`spread_partitions`.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer input splits than cores over all cores.
+
+    A Parquet row group cannot be split, so a small table stored as one row group is
+    read by one task, and row-by-row parsing then runs on a single core. Such scans
+    are redistributed round-robin (a shuffle of a small input). Large inputs already
+    have at least as many splits as cores and are returned unchanged, so no shuffle
+    is added where it would cost most.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
