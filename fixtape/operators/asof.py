@@ -45,9 +45,10 @@ def asof_last(probes: DataFrame, probe_time: str, events: DataFrame, event_time:
     wc = (Window.partitionBy(*by).orderBy(F.col("_chunk"), F.col("_kind").desc())
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = (ev_last.unionByName(pr_chunks).withColumn("_carry", F.last("_last", ignorenulls=True).over(wc))
-             .filter(F.col("_kind") == 1).select(*by, "_chunk", "_carry"))
-    cond = [scanned[k].eqNullSafe(carry[k]) for k in [*by, "_chunk"]]
+             .filter(F.col("_kind") == 1)
+             .select(*[F.col(k).alias(f"_ck_{k}") for k in [*by, "_chunk"]], "_carry"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_ck_{k}")) for k in [*by, "_chunk"]]
     j = scanned.join(carry, cond, "left")
-    matched = F.coalesce(scanned["_in"], carry["_carry"])
-    return j.select(*[scanned[c] for c in by], scanned["_t"].alias(probe_time), *[scanned[c] for c in others],
+    matched = F.coalesce(F.col("_in"), F.col("_carry"))
+    return j.select(*by, F.col("_t").alias(probe_time), *others,
                     *[matched[n].alias(n) for n in payload]).select(*probes.columns, *payload.keys())

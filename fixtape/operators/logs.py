@@ -174,6 +174,13 @@ def log_book_updates(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> Da
 
 # --- reports ----------------------------------------------------------------------------
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct (file, value) once, with the smallest line_id: the lines that are
+    not verbatim repeats of an earlier line of their file. One aggregation, combined
+    map-side, so even a value repeated millions of times costs one row per task."""
+    return lines.groupBy("file", "value").agg(F.min("line_id").alias("line_id"))
+
+
 def first_copies(lines: DataFrame) -> DataFrame:
     """Adds ``first_line_id``: the smallest line_id of the same file with the same value."""
     firsts = lines.groupBy("file", "value").agg(F.min("line_id").alias("first_line_id"))
@@ -228,8 +235,7 @@ def sequence_gaps(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
     Possible resends (43=Y) and verbatim repeats of an earlier line are skipped. The
     per-file scan is split into line-id chunks (see :mod:`fixtape.operators.sequence`).
     """
-    p = first_copies(lines).filter(F.col("line_id") == F.col("first_line_id"))
-    p = p.select("file", "line_id", fix.message_map(F.col("value")).alias("_m"))
+    p = first_lines(lines).select("file", "line_id", fix.message_map(F.col("value")).alias("_m"))
     p = p.select("file", "line_id",
                  header_value(F.col("_m"), fix.SEQ_NUM, "bigint").alias("seq_num"),
                  header_value(F.col("_m"), fix.POSS_DUP).alias("_pd"))

@@ -37,11 +37,12 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
                      .agg(F.max_by(F.struct(*[F.col(v).alias(v) for v in values]),
                                    F.struct(*order)).alias("_last")))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
-    carry = last_in_chunk.select(*keys, "_chunk", F.lag("_last").over(wc).alias("_carry"))
-    cond = [inner[k].eqNullSafe(carry[k]) for k in [*keys, "_chunk"]]
+    carry = last_in_chunk.select(*[F.col(k).alias(f"_ck_{k}") for k in [*keys, "_chunk"]],
+                                 F.lag("_last").over(wc).alias("_carry"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_ck_{k}")) for k in [*keys, "_chunk"]]
     joined = inner.join(carry, on=cond, how="left")
     out = joined.select(
-        *[inner[c] for c in df.columns if c != "_chunk"],
+        *[c for c in df.columns if c != "_chunk"],
         *[F.when(F.col("_first"), F.col("_carry")[v]).otherwise(F.col(f"_lag_{v}")).alias(prefix + v)
           for v in values],
     )

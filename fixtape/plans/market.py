@@ -130,3 +130,26 @@ def depth_liquidity_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.approx_distinct_levels(_book(spark, tables_dir))
+
+
+def top_of_book_series(spark: SparkSession, tables_dir: str, chunk: str = "1d") -> DataFrame:
+    """Best bid and ask of each symbol after every valid book update, in (ts, seq) order."""
+    from fixtape.operators.replay import top_of_book_series as replay
+    return replay(_book(spark, tables_dir), chunk)
+
+
+def trade_quote_asof(spark: SparkSession, tables_dir: str, chunk: str = "1d") -> DataFrame:
+    """Each trade with the quote prevailing at its time (the book after all updates with
+    ts at or before the trade), the mid, the inferred direction and effective spread."""
+    from fixtape.operators.asof import asof_last
+    from fixtape.operators.replay import top_of_book_series as replay
+    quotes = replay(_book(spark, tables_dir), chunk)
+    trades = mkt.clean_trades(_ticks(spark, tables_dir)).select("seq", "symbol", "ts", "price")
+    m = asof_last(trades, "ts", quotes, "ts", "seq", ["symbol"],
+                  {"best_bid": F.col("best_bid"), "best_ask": F.col("best_ask")})
+    mid = (F.col("best_bid").cast("double") + F.col("best_ask").cast("double")) / 2
+    m = m.withColumn("mid", mid)
+    p = F.col("price").cast("double")
+    return m.select("seq", "symbol", "ts", "price", "best_bid", "best_ask", "mid",
+                    F.when(p > F.col("mid"), "buy").when(p < F.col("mid"), "sell").alias("sign"),
+                    (F.lit(2.0) * F.abs(p - F.col("mid")) / F.col("mid")).alias("eff_spread"))
