@@ -153,3 +153,16 @@ def trade_quote_asof(spark: SparkSession, tables_dir: str, chunk: str = "1d") ->
     return m.select("seq", "symbol", "ts", "price", "best_bid", "best_ask", "mid",
                     F.when(p > F.col("mid"), "buy").when(p < F.col("mid"), "sell").alias("sign"),
                     (F.lit(2.0) * F.abs(p - F.col("mid")) / F.col("mid")).alias("eff_spread"))
+
+
+def symbol_return_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Symbols clustered by the behaviour of their hourly returns (k-means)."""
+    from fixtape.operators.models import return_clusters
+    return return_clusters(mkt.ohlcv_bars(_ticks(spark, tables_dir), "1h"), k)
+
+
+def next_bar_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic regression of the next hourly close's direction, trained on the
+    earlier three quarters of the bars and scored on all of them."""
+    from fixtape.operators.models import direction_model
+    return direction_model(mkt.ohlcv_bars(_ticks(spark, tables_dir), "1h"))
