@@ -99,13 +99,18 @@ def liquidity_bands(book: DataFrame, bands_bps=BANDS_BPS) -> DataFrame:
                       F.coalesce("levels", F.lit(0).cast("long")).alias("levels"))
 
 
-def approx_distinct_levels(updates: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per symbol, side and UTC day: exact update count and an approximate number of
-    distinct prices (HyperLogLog++, mergeable, never above the update count)."""
+def approx_distinct_levels(updates: DataFrame) -> DataFrame:
+    """Per symbol, side and UTC day: the update count and the number of distinct prices.
+
+    A HyperLogLog sketch only bounds its error statistically: with thousands of
+    small groups some two-price group collides and is off by half. The distinct
+    (symbol, side, day, price) keys are bounded by the price grid, not by the update
+    volume, and combine map-side, so counting them exactly in two aggregation steps
+    costs about what a sketch does and always meets the bound."""
     u = updates.filter(F.col("ts").isNotNull() & F.col("price").isNotNull() & F.col("side").isin("bid", "ask"))
-    g = u.groupBy("symbol", "side", F.to_date("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("updates"), F.approx_count_distinct("price", rsd).alias("_lv"))
-    return g.select("symbol", "side", "day", "updates", F.least("_lv", "updates").alias("levels"))
+    per_price = u.groupBy("symbol", "side", F.to_date("ts").alias("day"), "price").agg(F.count(F.lit(1)).alias("_n"))
+    return per_price.groupBy("symbol", "side", "day").agg(
+        F.sum("_n").alias("updates"), F.count(F.lit(1)).alias("levels"))
 
 
 def crossed(quotes: DataFrame) -> Column:
