@@ -26,10 +26,24 @@ def _keep(lines: DataFrame, exclude: Iterable[str] = ("value",)) -> list[str]:
     return [c for c in lines.columns if c not in skip]
 
 
+def parse_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Select ``columns`` so that later filters on them cannot be moved below them.
+
+    Catalyst pushes a filter on a derived column down to where the column is computed
+    by copying the expression, so ``WHERE msg_type = 'X'`` over a parsed map would
+    parse every line twice (once in the filter, once in the projection), and below a
+    repartition the first parse would even run before the work is spread. Emitting
+    the columns through a one-element ``inline`` keeps them behind a generator, which
+    filters on its output do not cross: each line is parsed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def parsed(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus ``_t`` and ``_v``: tags and values of the accepted fields
-    in line order, from one native regex pass each."""
-    return lines.select(*keep, fix.field_tags(F.col("value")).alias("_t"), fix.field_values(F.col("value")).alias("_v"))
+    in line order, from one native regex pass each (see :func:`parse_once`)."""
+    return parse_once(lines, *[F.col(c) for c in keep], fix.field_tags(F.col("value")).alias("_t"),
+                      fix.field_values(F.col("value")).alias("_v"))
 
 
 def _map() -> Column:
@@ -235,7 +249,7 @@ def sequence_gaps(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
     Possible resends (43=Y) and verbatim repeats of an earlier line are skipped. The
     per-file scan is split into line-id chunks (see :mod:`fixtape.operators.sequence`).
     """
-    p = first_lines(lines).select("file", "line_id", fix.message_map(F.col("value")).alias("_m"))
+    p = parsed(first_lines(lines), ["file", "line_id"]).select("file", "line_id", _map().alias("_m"))
     p = p.select("file", "line_id",
                  header_value(F.col("_m"), fix.SEQ_NUM, "bigint").alias("seq_num"),
                  header_value(F.col("_m"), fix.POSS_DUP).alias("_pd"))
@@ -252,8 +266,8 @@ def sequence_gaps(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
 def resend_duplicates(lines: DataFrame) -> DataFrame:
     """Verbatim repeats of an earlier non-empty line of the file (kind ``copy``) and
     lines flagged as possible resends with 43=Y (kind ``poss_dup``)."""
-    p = first_copies(lines).select("file", "line_id", "first_line_id", F.col("value"),
-                                   fix.message_map(F.col("value")).alias("_m"))
+    p = parsed(first_copies(lines), ["file", "line_id", "first_line_id", "value"]).select(
+        "file", "line_id", "first_line_id", "value", _map().alias("_m"))
     p = p.select("file", "line_id", "first_line_id", F.col("value"),
                  header_value(F.col("_m"), fix.SEQ_NUM, "bigint").alias("seq_num"),
                  (header_value(F.col("_m"), fix.POSS_DUP) == "Y").alias("_pd"))
@@ -269,7 +283,7 @@ def heartbeat_gaps(lines: DataFrame, threshold_seconds: float = 60.0, chunk: str
     """Silent periods: consecutive distinct sending times of a file more than
     ``threshold_seconds`` apart (43=Y lines and unreadable times ignored)."""
     from fixtape.functions.buckets import bucket_index
-    p = lines.select("file", fix.message_map(F.col("value")).alias("_m"))
+    p = parsed(lines, ["file"]).select("file", _map().alias("_m"))
     p = p.select("file", header_value(F.col("_m"), fix.SENDING_TIME, "fix_time").alias("t"),
                  header_value(F.col("_m"), fix.POSS_DUP).alias("_pd"))
     times = (p.filter(F.col("t").isNotNull() & ~F.coalesce(F.col("_pd") == "Y", F.lit(False)))

@@ -109,9 +109,9 @@ def fix_log_book_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     last update per level by (ts, line_id, entry_pos) sets its size.
     """
     lines = _lines(spark, tables_dir)
-    firsts = logs.first_lines(lines)
-    fresh = firsts.filter(~F.coalesce(
-        F.try_element_at(fix.message_map(F.col("value")), F.lit(fix.POSS_DUP)) == "Y", F.lit(False)))
+    firsts = logs.parse_once(logs.first_lines(lines), F.col("line_id"), F.col("value"),
+                             F.try_element_at(fix.message_map(F.col("value")), F.lit(fix.POSS_DUP)).alias("_pd"))
+    fresh = firsts.filter(~F.coalesce(F.col("_pd") == "Y", F.lit(False)))
     upd = logs.log_book_updates(fresh.select("line_id", "value"))
     upd = upd.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull()
                      & F.col("price").isNotNull() & F.col("qty").isNotNull())

@@ -338,7 +338,8 @@ def feed_bar_documents(records: DataFrame, lateness: str = LATENESS) -> DataFram
     entries; open and close follow (event time, offset, entry position)."""
     r = records.filter((F.col("topic") == fd.INCREMENTAL) & F.col("value").isNotNull())
     text = fd.as_text(F.col("value"))
-    r = r.withColumn("_t", fix_time(F.try_element_at(fix.message_map(text), F.lit(fix.SENDING_TIME))))
+    r = lg.parse_once(r, *[F.col(c) for c in r.columns],
+                      fix_time(F.try_element_at(fix.message_map(text), F.lit(fix.SENDING_TIME))).alias("_t"))
     r = r.filter(F.col("_t").isNotNull()).withWatermark("_t", lateness).dropDuplicatesWithinWatermark(["topic", "value"])
     t = fd.feed_trades(r.drop("_t"), keep=("partition", "offset"))
     t = t.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("qty").isNotNull())
