@@ -137,11 +137,11 @@ def fix_entries(lines: DataFrame, start_tag: str = fix.ENTRY_ACTION,
     """One row per repeating-group entry: ``entry_pos``, ``header`` map (fields before
     the first entry) and ``entry`` map (the start tag and ``tags``, last value wins)."""
     f = parsed(lines, keep).select(*keep, _zip().alias("_f"))
-    exploded = f.select(
-        *keep,
-        F.map_from_entries(fix.header_fields(F.col("_f"), start_tag)).alias("header"),
-        F.inline(fix.entries(F.col("_f"), start_tag, tags)),
-    )
+    # The header map is built per line before the explode (expressions next to a
+    # generator run once per generated row).
+    f = f.select(*keep, F.map_from_entries(fix.header_fields(F.col("_f"), start_tag)).alias("header"),
+                 fix.entries(F.col("_f"), start_tag, tags).alias("_e"))
+    exploded = f.select(*keep, "header", F.inline("_e"))
     return exploded.select(*keep, "entry_pos", "header", F.map_from_entries(F.col("items")).alias("entry"))
 
 
@@ -150,12 +150,13 @@ def _refresh_entries(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     p = parsed(lines, keep).select(*keep, _map().alias("_m"), _zip().alias("_f"))
     refresh = p.filter(F.try_element_at("_m", F.lit(fix.MSG_TYPE)) == F.lit("X"))
     tags = (fix.ENTRY_TYPE, fix.SYMBOL, fix.ENTRY_PRICE, fix.ENTRY_SIZE)
-    out = refresh.select(
+    head = refresh.select(
         *keep,
         header_value(F.col("_m"), fix.SEQ_NUM, "bigint").alias("seq_num"),
         header_value(F.col("_m"), fix.SENDING_TIME, "fix_time").alias("ts"),
-        F.inline(fix.entries(F.col("_f"), fix.ENTRY_ACTION, tags)),
+        fix.entries(F.col("_f"), fix.ENTRY_ACTION, tags).alias("_e"),
     )
+    out = head.select(*keep, "seq_num", "ts", F.inline("_e"))
     e = out.select(*keep, "seq_num", "ts", "entry_pos", F.map_from_entries("items").alias("_e"))
     return e.select(
         *keep, "seq_num", "ts", "entry_pos",

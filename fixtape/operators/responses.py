@@ -169,8 +169,13 @@ def kline_ingest(responses: DataFrame) -> DataFrame:
     src = responses.filter((F.col("endpoint") == "klines") & (F.col("status") == 200)
                            & starts_array(F.col("body")))
     arr = F.try_variant_get(_v(F.col("body")), "$", "array<variant>")
-    x = src.select("response_id", "fetched_at", "symbol", "bar_interval", F.size(arr).alias("elems"),
-                   F.posexplode(arr).alias("elem", "e"))
+    # Everything per response is computed before the explode: expressions placed next
+    # to a generator are evaluated once per generated row, which would re-parse the
+    # body for every candle.
+    src = src.select("response_id", "fetched_at", "symbol", "bar_interval", arr.alias("_arr"))
+    src = src.select("response_id", "fetched_at", "symbol", "bar_interval", F.size("_arr").alias("elems"), "_arr")
+    x = src.select("response_id", "fetched_at", "symbol", "bar_interval", "elems",
+                   F.posexplode("_arr").alias("elem", "e"))
 
     def g(i: int) -> Column:
         return to_decimal(F.try_variant_get(F.col("e"), f"$[{i}]", "string"))
