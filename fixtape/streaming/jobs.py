@@ -339,9 +339,12 @@ def feed_bar_documents(records: DataFrame, lateness: str = LATENESS) -> DataFram
     r = records.filter((F.col("topic") == fd.INCREMENTAL) & F.col("value").isNotNull())
     text = fd.as_text(F.col("value"))
     r = lg.parse_once(r, *[F.col(c) for c in r.columns],
-                      fix_time(F.try_element_at(fix.message_map(text), F.lit(fix.SENDING_TIME))).alias("_t"))
-    r = r.filter(F.col("_t").isNotNull()).withWatermark("_t", lateness).dropDuplicatesWithinWatermark(["topic", "value"])
-    t = fd.feed_trades(r.drop("_t"), keep=("partition", "offset"))
+                      fix_time(F.try_element_at(fix.message_map(text), F.lit(fix.SENDING_TIME))).alias("_t"),
+                      F.sha2(F.col("value"), 256).alias("_h"))
+    # The de-duplication state is keyed by a 32-byte SHA-256 of the value instead of
+    # the value itself (messages run to kilobytes); equal values give equal digests.
+    r = r.filter(F.col("_t").isNotNull()).withWatermark("_t", lateness).dropDuplicatesWithinWatermark(["topic", "_h"])
+    t = fd.feed_trades(r.drop("_t", "_h"), keep=("partition", "offset"))
     t = t.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("qty").isNotNull())
     order = F.struct("ts", "offset", "entry_pos")
     g = t.groupBy("symbol", F.window("ts", "1 hour").alias("w")).agg(
