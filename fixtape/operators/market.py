@@ -27,18 +27,27 @@ def complete_trades(ticks: DataFrame) -> DataFrame:
                         & F.col("price").isNotNull() & F.col("qty").isNotNull())
 
 
-def dedup_trades(ticks: DataFrame) -> DataFrame:
-    """One row per ``seq``. Copies of a trade are identical, so any one may stay;
-    the aggregate is partial, so most copies vanish before the shuffle."""
-    return ticks.dropDuplicates(["seq"])
+def dedup_trades(ticks: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``seq``, keeping ``columns`` (all when none are given).
 
+    Copies of a trade are identical rows, so a distinct over the needed columns plus
+    ``seq`` is one row per trade. It plans as a hash aggregation on those columns
+    (combined map-side, so most copies vanish before the shuffle) and reads only the
+    columns the caller uses."""
+    cols = list(columns) or list(ticks.columns)
+    if "seq" not in cols:
+        cols = ["seq", *cols]
+    return ticks.select(*cols).distinct()
 
-def clean_trades(ticks: DataFrame) -> DataFrame:
-    return dedup_trades(complete_trades(ticks))
+
+def clean_trades(ticks: DataFrame, *columns: str) -> DataFrame:
+    """Complete trades (ts, symbol, price, qty present), one row per ``seq``."""
+    return dedup_trades(complete_trades(ticks), *columns)
 
 
 def tick_quarantine(ticks: DataFrame) -> DataFrame:
-    """Every distinct trade with ``reason`` (first failing check) and ``quarantined``."""
+    """Every distinct trade, all columns, with ``reason`` (first failing check) and
+    ``quarantined``; the clean-trades table is written from these rows."""
     t = dedup_trades(ticks)
     reason = (F.when(F.col("ts").isNull(), "null_ts").when(F.col("symbol").isNull(), "null_symbol")
               .when(F.col("price").isNull(), "null_price").when(F.col("qty").isNull(), "null_qty")
@@ -49,7 +58,7 @@ def tick_quarantine(ticks: DataFrame) -> DataFrame:
 
 def late_arrivals(ticks: DataFrame, lateness_seconds: float = 600.0) -> DataFrame:
     """Trades whose ``received_at - ts`` exceeds the lateness, with the delay in µs."""
-    t = dedup_trades(ticks.filter(F.col("ts").isNotNull()))
+    t = dedup_trades(ticks.filter(F.col("ts").isNotNull()), "seq", "symbol", "ts", "received_at")
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     return (t.select("seq", "symbol", "ts", "received_at", delay.alias("delay_us"))
             .filter(F.col("delay_us") > F.lit(int(lateness_seconds * 1_000_000))))
@@ -72,7 +81,7 @@ def ohlcv_bars(ticks: DataFrame, bar_interval: str = "1h", volume_type: str = PR
     Open and close are the first and last trade by (ts, seq). Buckets are
     epoch-aligned in UTC (weeks from Monday, months from the 1st).
     """
-    t = clean_trades(ticks).select(
+    t = clean_trades(ticks, "seq", "ts", "symbol", "price", "qty").select(
         "symbol", "price", "qty", bucket_start(F.col("ts"), bar_interval).alias("bar_start"),
         ts_seq_key(F.col("ts"), F.col("seq")).alias("_k"))
     g = t.groupBy("symbol", "bar_start").agg(
@@ -83,7 +92,8 @@ def ohlcv_bars(ticks: DataFrame, bar_interval: str = "1h", volume_type: str = PR
 
 
 def vwap_bars(ticks: DataFrame, bar_interval: str = "1h") -> DataFrame:
-    t = clean_trades(ticks).select("symbol", "price", "qty", bucket_start(F.col("ts"), bar_interval).alias("bar_start"))
+    t = clean_trades(ticks, "seq", "ts", "symbol", "price", "qty").select(
+        "symbol", "price", "qty", bucket_start(F.col("ts"), bar_interval).alias("bar_start"))
     g = t.groupBy("symbol", "bar_start").agg(
         F.sum("qty").alias("volume"), F.sum(F.col("price") * F.col("qty")).alias("notional"),
         F.count(F.lit(1)).alias("trades"))
@@ -94,7 +104,8 @@ def vwap_bars(ticks: DataFrame, bar_interval: str = "1h") -> DataFrame:
 
 
 def order_flow_imbalance(ticks: DataFrame, bar_interval: str = "1h") -> DataFrame:
-    t = clean_trades(ticks).select("symbol", "qty", "aggressor", bucket_start(F.col("ts"), bar_interval).alias("bar_start"))
+    t = clean_trades(ticks, "seq", "ts", "symbol", "qty", "aggressor").select(
+        "symbol", "qty", "aggressor", bucket_start(F.col("ts"), bar_interval).alias("bar_start"))
     a = F.col("aggressor")
     zero = F.lit(0).cast(PRICE_T)
     g = t.groupBy("symbol", "bar_start").agg(
@@ -106,7 +117,8 @@ def order_flow_imbalance(ticks: DataFrame, bar_interval: str = "1h") -> DataFram
 
 
 def top_volume_symbols(ticks: DataFrame, k: int = 10) -> DataFrame:
-    t = clean_trades(ticks).select("symbol", "price", "qty", F.to_date("ts").alias("day"))
+    t = clean_trades(ticks, "seq", "ts", "symbol", "price", "qty").select(
+        "symbol", "price", "qty", F.to_date("ts").alias("day"))
     g = t.groupBy("day", "symbol").agg(
         F.sum(F.col("price") * F.col("qty")).cast(NOTIONAL_T).alias("notional"),
         F.sum("qty").cast(SUM_T).alias("volume"), F.count(F.lit(1)).alias("trades"))
@@ -193,7 +205,7 @@ def gap_filled_bars(bars: DataFrame, bar_interval: str = "1h") -> DataFrame:
 def price_jumps(ticks: DataFrame, threshold: float = 0.02, chunk: str = "1h") -> DataFrame:
     """Trades whose price moved more than ``threshold`` from the symbol's previous trade
     in (ts, seq) order. The per-symbol scan is split into time chunks."""
-    t = clean_trades(ticks).select("seq", "symbol", "ts", "price")
+    t = clean_trades(ticks, "seq", "symbol", "ts", "price")
     t = with_previous(t, ["symbol"], ["ts", "seq"], ["price"], bucket_index(F.col("ts"), chunk))
     move = (F.col("price") - F.col("prev_price")).cast("double") / F.col("prev_price").cast("double")
     return (t.filter(F.col("prev_price") > 0)
@@ -208,7 +220,8 @@ def trade_size_quantiles(ticks: DataFrame) -> DataFrame:
     count over the distinct sizes of each group finds the smallest size whose share
     reaches each fraction; integer arithmetic keeps the rank test exact.
     """
-    t = dedup_trades(ticks.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull() & F.col("qty").isNotNull()))
+    t = dedup_trades(ticks.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull() & F.col("qty").isNotNull()),
+                     "seq", "symbol", "ts", "qty")
     t = t.select("symbol", F.to_date("ts").alias("day"), "qty")
     counts = t.groupBy("symbol", "day", "qty").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("symbol", "day").orderBy("qty").rowsBetween(Window.unboundedPreceding, 0)
@@ -226,7 +239,8 @@ def trade_size_quantiles(ticks: DataFrame) -> DataFrame:
 def approx_trade_size_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90, p99 per symbol and day with a mergeable quantile sketch
     (relative rank error about 1 / accuracy), plus the exact trade count."""
-    t = dedup_trades(ticks.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull() & F.col("qty").isNotNull()))
+    t = dedup_trades(ticks.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull() & F.col("qty").isNotNull()),
+                     "seq", "symbol", "ts", "qty")
     g = t.groupBy("symbol", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("trades"),
         F.percentile_approx("qty", [0.5, 0.9, 0.99], accuracy).alias("_q"))
@@ -241,7 +255,7 @@ def heavy_hitters(ticks: DataFrame, share: float = 0.01) -> DataFrame:
     one row per (task, day, symbol) whatever the skew; the day totals come from the
     same small table.
     """
-    t = dedup_trades(ticks.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull()))
+    t = dedup_trades(ticks.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull()), "seq", "symbol", "ts")
     per = t.groupBy(F.to_date("ts").alias("day"), "symbol").agg(F.count(F.lit(1)).alias("est_trades"))
     w = Window.partitionBy("day")
     per = per.withColumn("day_trades", F.sum("est_trades").over(w))

@@ -144,7 +144,7 @@ def trade_quote_asof(spark: SparkSession, tables_dir: str, chunk: str = "1d") ->
     from fixtape.operators.asof import asof_last
     from fixtape.operators.replay import top_of_book_series as replay
     quotes = replay(_book(spark, tables_dir), chunk)
-    trades = mkt.clean_trades(_ticks(spark, tables_dir)).select("seq", "symbol", "ts", "price")
+    trades = mkt.clean_trades(_ticks(spark, tables_dir), "seq", "symbol", "ts", "price")
     m = asof_last(trades, "ts", quotes, "ts", "seq", ["symbol"],
                   {"best_bid": F.col("best_bid"), "best_ask": F.col("best_ask")})
     mid = (F.col("best_bid").cast("double") + F.col("best_ask").cast("double")) / 2

@@ -121,8 +121,8 @@ def ticker_tick_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     p = rsp.listed_prices(_responses(spark, tables_dir)).select(
         "response_id", "symbol", F.col("ts").alias("fetched_at"), "price")
-    t = mkt.clean_trades(read_table(spark, tables_dir, "trade_ticks"))
-    m = asof_last(p, "fetched_at", t.select("symbol", "ts", "seq", "price"), "ts", "seq", ["symbol"],
+    t = mkt.clean_trades(read_table(spark, tables_dir, "trade_ticks"), "symbol", "ts", "seq", "price")
+    m = asof_last(p, "fetched_at", t, "ts", "seq", ["symbol"],
                   {"last_trade_ts": F.col("ts"), "last_trade_price": F.col("price")})
     diff = F.col("price") - F.col("last_trade_price")
     return m.select("response_id", "symbol", "fetched_at", "price", "last_trade_ts", "last_trade_price",
