@@ -33,12 +33,17 @@ def shared_dir(spark: SparkSession) -> str:
     folder created and registered, so later calls in the session reuse it.
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not configured and context is not None:
+        configured = context.getConf().get(_CHECKPOINT_KEY, None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="fixtape-")
         spark.conf.set(_CHECKPOINT_KEY, configured)
-    spark.sparkContext.setCheckpointDir(configured)
+    if context is not None:
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 

@@ -28,7 +28,12 @@ def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataF
     have at least as many splits as cores and are returned unchanged, so no shuffle
     is added where it would cost most.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
