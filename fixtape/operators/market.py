@@ -163,21 +163,31 @@ def moving_averages(bars: DataFrame, short: int = 20, long: int = 50) -> DataFra
 def ema_prices(bars: DataFrame, span: int = 20) -> DataFrame:
     """Recursive EMA per symbol: ema_0 = close_0, ema_i = a * close_i + (1 - a) * ema_(i-1).
 
-    The recursion runs in pandas per symbol over its bar series (one row per bucket,
-    bounded by the time span); the trades themselves never leave Spark's aggregation.
+    The recursion needs each symbol's bars in order. Bars (one row per symbol and
+    bucket, bounded by the time span, not by the trade volume) are hash-partitioned by
+    symbol and sorted within partitions; one ``mapInPandas`` pass then runs the
+    recursion over consecutive rows, with no per-group pandas round trip.
     """
     alpha = 2.0 / (span + 1)
 
-    def run(pdf):
+    def run(batches):
         import pandas as pd
-        pdf = pdf.sort_values("bar_start")
-        closes = pdf["close"].astype("float64")
-        out = pd.DataFrame({"symbol": pdf["symbol"], "bar_start": pdf["bar_start"], "close": pdf["close"],
-                            "ema": closes.ewm(alpha=alpha, adjust=False).mean()})
-        return out
-
-    return (bars.select("symbol", "bar_start", "close")
-            .groupBy("symbol").applyInPandas(run, "symbol string, bar_start timestamp, close decimal(18,8), ema double"))
+
+        current, ema = None, None
+        for pdf in batches:
+            out = []
+            for sym, start, close in zip(pdf["symbol"], pdf["bar_start"], pdf["close"]):
+                c = float(close)
+                if sym != current:
+                    current, ema = sym, c
+                else:
+                    ema = alpha * c + (1 - alpha) * ema
+                out.append((sym, start, close, ema))
+            yield pd.DataFrame(out, columns=["symbol", "bar_start", "close", "ema"])
+
+    ordered = (bars.select("symbol", "bar_start", "close").repartition("symbol")
+               .sortWithinPartitions("symbol", "bar_start"))
+    return ordered.mapInPandas(run, "symbol string, bar_start timestamp, close decimal(18,8), ema double")
 
 
 def gap_filled_bars(bars: DataFrame, bar_interval: str = "1h") -> DataFrame:
