@@ -166,3 +166,30 @@ def next_bar_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier three quarters of the bars and scored on all of them."""
     from fixtape.operators.models import direction_model
     return direction_model(mkt.ohlcv_bars(_ticks(spark, tables_dir), "1h"))
+
+
+def quoted_spread_profile(spark: SparkSession, tables_dir: str, chunk: str = "1d") -> DataFrame:
+    """Market quality per symbol and UTC hour from the replayed top of book.
+
+    For every valid book update the best bid and ask after it are known (see
+    ``top_of_book_series``). Per hour: ``updates``; ``two_sided`` updates after which
+    both sides exist; ``crossed`` among those with bid >= ask; mean, min and max
+    quoted spread and the mean spread in basis points of mid over two-sided,
+    uncrossed updates; null when there is none.
+    """
+    from fixtape.functions.buckets import bucket_start
+    from fixtape.operators.replay import top_of_book_series as replay
+    q = replay(_book(spark, tables_dir), chunk)
+    both = F.col("best_bid").isNotNull() & F.col("best_ask").isNotNull()
+    normal = both & (F.col("best_bid") < F.col("best_ask"))
+    mid = (F.col("best_bid") + F.col("best_ask")).cast("double") / 2
+    bps = F.col("spread").cast("double") / mid * 10000
+    g = q.groupBy("symbol", bucket_start(F.col("ts"), "1h").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.count_if(both).alias("two_sided"),
+        F.count_if(both & ~normal).alias("crossed"),
+        F.avg(F.when(normal, F.col("spread").cast("double"))).alias("mean_spread"),
+        F.min(F.when(normal, F.col("spread"))).alias("min_spread"),
+        F.max(F.when(normal, F.col("spread"))).alias("max_spread"),
+        F.avg(F.when(normal, bps)).alias("mean_spread_bps"))
+    return g
