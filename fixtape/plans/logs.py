@@ -129,13 +129,18 @@ def fix_log_search_job(spark: SparkSession, tables_dir: str, needle: str | None
 
     Lines (with their file name) are filtered on the raw text first, so the
     ``contains`` test is pushed into the scan and only kept lines are parsed. The
-    rendered messages are written as a text folder, one message per line; the
+    rendered messages are written as a text folder (``<out_dir>/messages``), one
+    message per line, next to a Parquet copy with line ids (``<out_dir>/rows``); the
     returned DataFrame holds line_id, file and message.
     """
     out_dir = out_dir or run_dir(spark, "fix_log_search_job")
-    found = logs.log_search(_lines(spark, tables_dir), needle)
-    message_sink(found, f"{out_dir}/messages", fmt="text")
-    return found.select("line_id", "file", "message")
+    found = logs.log_search(_lines(spark, tables_dir), needle).select("line_id", "file", "message")
+    # Parse once: the kept lines are stored with their ids, and the text folder and the
+    # returned rows are both read from that copy.
+    found.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    stored = spark.read.schema("line_id bigint, file string, message string").parquet(f"{out_dir}/rows")
+    message_sink(stored, f"{out_dir}/messages", fmt="text")
+    return stored
 
 
 ARCHIVE_SCHEMA = T.StructType([

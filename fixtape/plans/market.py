@@ -31,13 +31,18 @@ def tick_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tick_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Splits distinct trades into ``<out_dir>/clean`` and ``<out_dir>/quarantine``
-    (with reason); returns seq, symbol, quarantined and reason for every trade."""
+    """Splits distinct trades into a clean table and a quarantine side table with
+    reasons (partitions of ``<out_dir>/trades``); returns seq, symbol, quarantined and
+    reason for every trade."""
     out_dir = out_dir or run_dir(spark, "tick_quarantine")
     q = mkt.tick_quarantine(_ticks(spark, tables_dir))
-    q.filter(~F.col("quarantined")).drop("reason", "quarantined").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    q.filter(F.col("quarantined")).drop("quarantined").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return q.select("seq", "symbol", "quarantined", "reason")
+    # One pass writes both tables: <out_dir>/trades/quarantined=false is the clean
+    # trades table, quarantined=true the side table with reasons.
+    q.write.mode("overwrite").partitionBy("quarantined").parquet(f"{out_dir}/trades")
+    schema = ("seq bigint, ts timestamp, received_at timestamp, symbol string, price decimal(18,8), "
+              "qty decimal(18,8), aggressor string, reason string, quarantined boolean")
+    stored = spark.read.schema(schema).parquet(f"{out_dir}/trades")
+    return stored.select("seq", "symbol", "quarantined", "reason")
 
 
 def tick_late_arrivals(spark: SparkSession, tables_dir: str, lateness_seconds: float = 600.0) -> DataFrame:
