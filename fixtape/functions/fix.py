@@ -105,46 +105,6 @@ def rejected_tokens(value: Column) -> Column:
         x["pos"].alias("pos"), x["token"].alias("token"), reason(x["token"]).alias("reason")))
 
 
-def last_value(field_array: Column, tag: str) -> Column:
-    """Value of the last accepted occurrence of ``tag``, or null."""
-    hits = F.filter(field_array, lambda x: x["tag"] == F.lit(tag))
-    return F.try_element_at(hits, F.lit(-1))["val"]
-
-
-def has_tag(field_array: Column, tag: str) -> Column:
-    return F.exists(field_array, lambda x: x["tag"] == F.lit(tag))
-
-
-def last_wins(field_array: Column) -> Column:
-    """One field per tag, the last occurrence winning, sorted by tag (binary order).
-
-    Used for small arrays such as the fields of one repeating-group entry.
-
-    Sorting by (tag, position) and keeping an element when the next one has another tag is
-    O(n log n) per line and independent of ``spark.sql.mapKeyDedupPolicy``. The sorted
-    array is bound once through a one-element ``transform`` so it is not re-sorted
-    for every element.
-    """
-    ordered = F.array_sort(F.transform(field_array, lambda x, i: F.struct(
-        x["tag"].alias("tag"), i.alias("pos"), x["val"].alias("val"))))
-
-    def keep_last(s: Column) -> Column:
-        return F.filter(s, lambda x, i: (i == F.size(s) - 1) | (F.get(s, i + 1)["tag"] != x["tag"]))
-
-    return F.get(F.transform(F.array(ordered), keep_last), 0)
-
-
-def to_map(unique_fields: Column) -> Column:
-    """``map<string,string>`` from fields whose tags are already unique."""
-    return F.map_from_entries(F.transform(unique_fields, lambda x: F.struct(x["tag"], x["val"])))
-
-
-def render(unique_fields: Column) -> Column:
-    """``{tag=value, tag=value}`` text from tag-sorted unique fields; ``{}`` when empty."""
-    body = F.array_join(F.transform(unique_fields, lambda x: F.concat(x["tag"], F.lit("="), x["val"])), ", ")
-    return F.concat(F.lit("{"), body, F.lit("}"))
-
-
 def message_map(value: Column) -> Column:
     """The whole line parsed into a tag-to-value map, last value winning.
 

@@ -271,10 +271,3 @@ def heavy_hitters(ticks: DataFrame, share: float = 0.01) -> DataFrame:
     per = per.withColumn("day_trades", F.sum("est_trades").over(w))
     return per.filter(F.col("est_trades") >= F.col("day_trades") * F.lit(share)) \
         .select("day", "symbol", "est_trades", "day_trades")
-
-
-def step_micros(bar_interval: str) -> int:
-    step = interval_micros(bar_interval)
-    if step is None:
-        raise ValueError("calendar months have no fixed step")
-    return step

@@ -209,7 +209,9 @@ def price_alerts(ticks: DataFrame, threshold: float = 0.02, lateness: str = LATE
     """Alerts when a trade moves beyond ``threshold`` from the previous trade received
     for its symbol. The last price per symbol is checkpointed state, so the alerts do
     not depend on micro-batch boundaries; within a batch trades are taken in
-    (received_at, seq) order."""
+    (received_at, seq) order. A symbol's trades of one micro-batch meet in one task,
+    so bound batch sizes on busy feeds (``maxFilesPerTrigger`` or the bus source's
+    ``maxOffsetsPerTrigger``)."""
     t = mkt.complete_trades(ticks).withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["seq"])
     t = t.select("seq", "symbol", "received_at", "price")
     return t.groupBy("symbol").applyInPandasWithState(
