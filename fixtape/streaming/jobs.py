@@ -134,23 +134,47 @@ def stream_vwap(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 SLIDING_SCHEMA = "symbol string, window_start timestamp, window_end timestamp, volume decimal(28,8), trades bigint"
+_STEP_SCHEMA = "symbol string, step_start timestamp, volume decimal(28,8), trades bigint"
+_STEP = "5 minutes"
+_STEPS_PER_WINDOW = 12
 
 
-def sliding_volume_windows(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def sliding_volume_steps(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Volume and trade count per symbol and 5-minute step.
+
+    A one-hour window sliding every five minutes is the sum of twelve consecutive
+    steps. Aggregating steps in the stream (one state row per symbol and step, combined
+    map-side) instead of windows avoids copying every trade into twelve windows
+    before the shuffle and keeps twelve times less state; the windows are summed from
+    the steps when the table is read."""
     t = _deduped_trades(ticks, lateness)
-    g = t.groupBy("symbol", F.window("ts", "1 hour", "5 minutes").alias("w")).agg(
+    g = t.groupBy("symbol", F.window("ts", _STEP).alias("w")).agg(
         F.sum("qty").cast("decimal(28,8)").alias("volume"), F.count(F.lit(1)).alias("trades"))
-    return g.select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "volume", "trades")
+    return g.select("symbol", F.col("w.start").alias("step_start"), "volume", "trades")
+
+
+def windows_from_steps(steps: DataFrame) -> DataFrame:
+    """One-hour windows every five minutes from 5-minute steps: each step counts in
+    the twelve windows that start at it or up to 55 minutes before it."""
+    step_us = 5 * 60 * 1_000_000
+    starts = F.transform(F.sequence(F.lit(0), F.lit(_STEPS_PER_WINDOW - 1)),
+                         lambda k: F.timestamp_micros(F.unix_micros("step_start") - k.cast("long") * F.lit(step_us)))
+    w = steps.select("symbol", "volume", "trades", F.explode(starts).alias("window_start"))
+    g = w.groupBy("symbol", "window_start").agg(F.sum("volume").cast("decimal(28,8)").alias("volume"),
+                                                F.sum("trades").alias("trades"))
+    return g.select("symbol", "window_start",
+                    F.timestamp_micros(F.unix_micros("window_start") + F.lit(_STEPS_PER_WINDOW * step_us)).alias("window_end"),
+                    "volume", "trades")
 
 
 def stream_sliding_volume(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           trigger: dict | None = None) -> DataFrame:
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_sliding_volume")
-    q = _start(sliding_volume_windows(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update",
+    q = _start(sliding_volume_steps(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update",
                sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
     _finish(q)
-    return read_keyed(spark, f"{out_dir}/table", ["symbol", "window_start"], SLIDING_SCHEMA)
+    return windows_from_steps(read_keyed(spark, f"{out_dir}/table", ["symbol", "step_start"], _STEP_SCHEMA))
 
 
 # --- de-duplicated trade table ----------------------------------------------------------
