@@ -75,14 +75,14 @@ def power(rows: list[np.ndarray], bias: float, weights: np.ndarray, vectors: np.
     return bias + np.add.reduceat(weights[index] * x[:, 0], starts) + pairs
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 8, rate: float = 0.05, damping: float = 1e-4,
+def fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 500, rate: float = 0.05, damping: float = 1e-4,
         batch: int = 128) -> tuple[float, np.ndarray, np.ndarray]:
     """Bias, weights and pair vectors by AdaGrad on the logistic loss."""
     size, random = WORD_PLACES + MOST_STATISTICS * LEVELS, np.random.default_rng(7)
     rate_1 = np.clip(labels.mean(), 0.01, 0.99)
     bias, weights, vectors = float(np.log(rate_1 / (1 - rate_1))), np.zeros(size), random.normal(0, 0.02, (size, FACTORS))
     seen_w, seen_v = np.full(size, 1e-2), np.full((size, FACTORS), 1e-2)
-    for _ in range(epochs):
+    for _ in range(max(5, -(-steps * batch // len(rows)))):
         order = random.permutation(len(rows))
         for at in range(0, len(rows), batch):
             some = [rows[i] for i in order[at:at + batch]]
