@@ -88,7 +88,7 @@ def ohlcv_bars(ticks: DataFrame, bar_interval: str = "1h", volume_type: str = PR
         F.min_by("price", "_k").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", "_k").alias("close"), F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("trades"))
     return g.select("symbol", F.lit(bar_interval).alias("bar_interval"), "bar_start", "open", "high", "low",
-                    "close", F.col("volume").try_cast(volume_type).alias("volume"), "trades")
+                    "close", F.col("volume").cast(volume_type).alias("volume"), "trades")
 
 
 def vwap_bars(ticks: DataFrame, bar_interval: str = "1h") -> DataFrame:

@@ -12,17 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixtape.functions.json import has_code_member, is_json, starts_array, starts_object
+from fixtape.functions.json import has_code_member, is_json, parse_json, starts_array, starts_object
 from fixtape.functions.values import to_decimal
 
 PRICE_T = "decimal(18,8)"
 SUM_T = "decimal(28,8)"
 
 
-def _v(body: Column) -> Column:
-    return F.try_parse_json(body)
-
-
 def response_scan(responses: DataFrame) -> DataFrame:
     """All columns unchanged plus ``body_is_json``."""
     return responses.withColumn("body_is_json", is_json(F.col("body")))
@@ -42,7 +38,7 @@ def usable(responses: DataFrame) -> Column:
 
 def quarantine_reason(endpoint: Column, status: Column, body: Column) -> Column:
     """Why a response cannot be used, first match wins; null when usable."""
-    v = _v(body)
+    v = parse_json(body)
     depth_ok = (starts_object(body)
                 & F.try_variant_get(v, "$.bids", "array<variant>").isNotNull()
                 & F.try_variant_get(v, "$.asks", "array<variant>").isNotNull())
@@ -74,7 +70,7 @@ def ticker_ingest(responses: DataFrame) -> DataFrame:
     """
     src = responses.filter((F.col("endpoint") == "ticker") & (F.col("status") == 200)
                            & starts_array(F.col("body")))
-    elems = F.try_variant_get(_v(F.col("body")), "$", "array<variant>")
+    elems = F.try_variant_get(parse_json(F.col("body")), "$", "array<variant>")
     x = src.select("response_id", "fetched_at", F.posexplode(elems).alias("elem", "e"))
     sym_v = F.try_variant_get(F.col("e"), "$.symbol", "variant")
     return (x.filter(F.schema_of_variant(F.col("e")).startswith("OBJECT")
@@ -107,7 +103,7 @@ def depth_books(responses: DataFrame) -> DataFrame:
     are arrays of (side, level, price, qty) in body order."""
     src = responses.filter((F.col("endpoint") == "depth") & (F.col("status") == 200)
                            & starts_object(F.col("body")))
-    v = _v(F.col("body"))
+    v = parse_json(F.col("body"))
     b = src.select("response_id", "fetched_at", "symbol",
                    F.try_variant_get(v, "$.lastUpdateId", "bigint").alias("last_update_id"),
                    _side_levels(v, "bid").alias("bids"), _side_levels(v, "ask").alias("asks"))
@@ -148,27 +144,23 @@ def depth_summary(responses: DataFrame) -> DataFrame:
 
 # --- candles ----------------------------------------------------------------------------
 
-def open_time(start: Column) -> Column:
-    """Candle open time from its integer epoch value.
+#: Microseconds in one unit of a body's candle times.
+TIME_UNITS = {"us": 1, "ms": 1_000}
 
-    Bodies give epoch milliseconds by default; servers asked for microsecond time
-    units return 16-digit values. Values of 10^14 and above (year 5138 in ms) are
-    therefore read as microseconds, smaller ones as milliseconds.
-    """
-    return F.when(F.abs(start) >= F.lit(100_000_000_000_000), F.timestamp_micros(start)) \
-        .otherwise(F.timestamp_millis(start))
 
-
-def kline_ingest(responses: DataFrame) -> DataFrame:
+def kline_ingest(responses: DataFrame, time_unit: str = "us") -> DataFrame:
     """Candles of successful klines responses, one row per inner array.
 
+    ``time_unit`` is the unit of the bodies' epoch times: ``us`` as in the archive, or
+    ``ms`` for responses of servers that were not asked for microseconds.
+
     Symbol and interval come from the request row. ``elem`` is the 0-based position
     in the body and ``elems`` the body's length (the last candle is still open at
     fetch time). Candles without a readable start are dropped.
     """
     src = responses.filter((F.col("endpoint") == "klines") & (F.col("status") == 200)
                            & starts_array(F.col("body")))
-    arr = F.try_variant_get(_v(F.col("body")), "$", "array<variant>")
+    arr = F.try_variant_get(parse_json(F.col("body")), "$", "array<variant>")
     # Everything per response is computed before the explode: expressions placed next
     # to a generator are evaluated once per generated row, which would re-parse the
     # body for every candle.
@@ -182,7 +174,7 @@ def kline_ingest(responses: DataFrame) -> DataFrame:
 
     start = F.try_variant_get(F.col("e"), "$[0]", "bigint")
     return (x.select("response_id", "fetched_at", "symbol", "bar_interval", "elem", "elems",
-                     open_time(start).alias("bar_start"),
+                     F.timestamp_micros(start * TIME_UNITS[time_unit]).alias("bar_start"),
                      g(1).alias("open"), g(2).alias("high"), g(3).alias("low"), g(4).alias("close"),
                      g(5).alias("volume"))
             .filter(F.col("bar_start").isNotNull()))

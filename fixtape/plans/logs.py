@@ -8,6 +8,8 @@ the session's shared checkpoint folder) and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,7 @@ from fixtape.functions import fix
 from fixtape.functions.values import fix_time, to_bigint
 from fixtape.operators import logs
 from fixtape.session import configure, run_dir
+from fixtape.sources.logs import log_scan
 from fixtape.sources.sinks import message_sink, write_partitioned
 from fixtape.sources.tables import read_table
 
@@ -25,7 +28,7 @@ DEFAULT_NEEDLE = "55=NEDUEUR"
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, "fix_lines", spread=True)
+    return read_table(spark, tables_dir, "fix_lines")
 
 
 def trade_date_of_file(file: F.Column) -> F.Column:
@@ -123,22 +126,27 @@ def fix_log_book_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- jobs -------------------------------------------------------------------------------
 
-def fix_log_search_job(spark: SparkSession, tables_dir: str, needle: str | None = DEFAULT_NEEDLE,
-                       out_dir: str | None = None) -> DataFrame:
+def fix_log_search_job(spark: SparkSession, tables_dir: str | None, needle: str | None = DEFAULT_NEEDLE,
+                       out_dir: str | None = None, paths: str | Sequence[str] | None = None) -> DataFrame:
     """The log program end to end.
 
+    Searches the stored lines of ``tables_dir`` or, with ``paths``, log files and
+    folders of them, whose lines have no ids.
+
     Lines (with their file name) are filtered on the raw text first, so the
     ``contains`` test is pushed into the scan and only kept lines are parsed. The
     rendered messages are written as a text folder (``<out_dir>/messages``), one
     message per line, next to a Parquet copy with line ids (``<out_dir>/rows``); the
-    returned DataFrame holds line_id, file and message.
+    returned DataFrame holds line_id (not for files), file and message.
     """
     out_dir = out_dir or run_dir(spark, "fix_log_search_job")
-    found = logs.log_search(_lines(spark, tables_dir), needle).select("line_id", "file", "message")
+    lines = log_scan(configure(spark), paths) if paths else _lines(spark, tables_dir)
+    found = logs.log_search(lines, needle)
+    found = found.select(*(c for c in ("line_id", "file", "message") if c in found.columns))
     # Parse once: the kept lines are stored with their ids, and the text folder and the
     # returned rows are both read from that copy.
     found.write.mode("overwrite").parquet(f"{out_dir}/rows")
-    stored = spark.read.schema("line_id bigint, file string, message string").parquet(f"{out_dir}/rows")
+    stored = spark.read.schema(found.schema).parquet(f"{out_dir}/rows")
     message_sink(stored, f"{out_dir}/messages", fmt="text")
     return stored
 
@@ -172,14 +180,16 @@ def fix_log_archive_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     Messages go to ``<out_dir>/messages`` and rejected tokens with their reason to
     ``<out_dir>/rejects``, both Parquet partitioned by ``trade_date``; a rerun replaces
-    the partitions it writes. Returns the stored messages.
+    the dates it reads. Each date read has one reject row without a token, so that a
+    date whose rejects are gone is replaced as well. Returns the stored messages.
     """
     out_dir = out_dir or run_dir(spark, "fix_log_archive_job")
     lines = _lines(spark, tables_dir)
     write_partitioned(archive_messages(lines), f"{out_dir}/messages", ["trade_date"])
     rejects = logs.fix_rejects(lines, keep=("line_id", "file")).withColumn(
         "trade_date", trade_date_of_file(F.col("file")))
-    write_partitioned(rejects, f"{out_dir}/rejects", ["trade_date"])
+    dates = lines.select(trade_date_of_file(F.col("file")).alias("trade_date")).distinct()
+    write_partitioned(rejects.unionByName(dates, allowMissingColumns=True), f"{out_dir}/rejects", ["trade_date"])
     stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{out_dir}/messages")
     return stored.select("line_id", "file", "trade_date", "msg_type", "seq_num", "sending_time", "fields")
 

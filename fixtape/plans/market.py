@@ -137,21 +137,18 @@ def approx_distinct_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.approx_distinct_levels(_book(spark, tables_dir))
 
 
-def top_of_book_series(spark: SparkSession, tables_dir: str, chunk: str = "1d") -> DataFrame:
+def top_of_book_series(spark: SparkSession, tables_dir: str, chunk_rows: int = 50_000) -> DataFrame:
     """Best bid and ask of each symbol after every valid book update, in (ts, seq) order."""
     from fixtape.operators.replay import top_of_book_series as replay
-    return replay(_book(spark, tables_dir), chunk)
+    return replay(_book(spark, tables_dir), chunk_rows)
 
 
-def trade_quote_asof(spark: SparkSession, tables_dir: str, chunk: str = "1d") -> DataFrame:
+def trade_quote_asof(spark: SparkSession, tables_dir: str, chunk_rows: int = 50_000) -> DataFrame:
     """Each trade with the quote prevailing at its time (the book after all updates with
     ts at or before the trade), the mid, the inferred direction and effective spread."""
-    from fixtape.operators.asof import asof_last
-    from fixtape.operators.replay import top_of_book_series as replay
-    quotes = replay(_book(spark, tables_dir), chunk)
+    from fixtape.operators.replay import quotes_at
     trades = mkt.clean_trades(_ticks(spark, tables_dir), "seq", "symbol", "ts", "price")
-    m = asof_last(trades, "ts", quotes, "ts", "seq", ["symbol"],
-                  {"best_bid": F.col("best_bid"), "best_ask": F.col("best_ask")})
+    m = quotes_at(trades, _book(spark, tables_dir), chunk_rows)
     mid = (F.col("best_bid").cast("double") + F.col("best_ask").cast("double")) / 2
     m = m.withColumn("mid", mid)
     p = F.col("price").cast("double")
@@ -173,7 +170,7 @@ def next_bar_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return direction_model(mkt.ohlcv_bars(_ticks(spark, tables_dir), "1h"))
 
 
-def quoted_spread_profile(spark: SparkSession, tables_dir: str, chunk: str = "1d") -> DataFrame:
+def quoted_spread_profile(spark: SparkSession, tables_dir: str, chunk_rows: int = 50_000) -> DataFrame:
     """Market quality per symbol and UTC hour from the replayed top of book.
 
     For every valid book update the best bid and ask after it are known (see
@@ -184,7 +181,7 @@ def quoted_spread_profile(spark: SparkSession, tables_dir: str, chunk: str = "1d
     """
     from fixtape.functions.buckets import bucket_start
     from fixtape.operators.replay import top_of_book_series as replay
-    q = replay(_book(spark, tables_dir), chunk)
+    q = replay(_book(spark, tables_dir), chunk_rows)
     both = F.col("best_bid").isNotNull() & F.col("best_ask").isNotNull()
     normal = both & (F.col("best_bid") < F.col("best_ask"))
     mid = (F.col("best_bid") + F.col("best_ask")).cast("double") / 2

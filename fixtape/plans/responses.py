@@ -30,7 +30,7 @@ KLINE_INTERVALS = ("1m", "15m", "1h", "4h", "1d")
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, "api_responses", spread=True)
+    return read_table(spark, tables_dir, "api_responses")
 
 
 def response_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,20 +178,20 @@ def kline_history_job(spark: SparkSession, tables_dir: str, symbol: str = DEFAUL
 
     All candle responses are decoded once into ``<out_dir>/bars`` (Parquet partitioned
     by symbol and interval), so later histories read only their partition; the
-    history is written to ``<out_dir>/history`` with the same partitioning.
+    whole history is written to ``<out_dir>/history`` with the same partitioning, and
+    ``start`` and ``end`` only limit what is returned.
     """
     out_dir = out_dir or run_dir(spark, "kline_history_job")
     candles = rsp.kline_ingest(_responses(spark, tables_dir))
     write_partitioned(candles.select(*[f.name for f in BARS_SCHEMA.fields]), f"{out_dir}/bars",
                       ["symbol", "bar_interval"])
     bars = spark.read.schema(BARS_SCHEMA).parquet(f"{out_dir}/bars")
-    sel = bars.filter((F.col("symbol") == symbol) & (F.col("bar_interval") == bar_interval))
+    hist = rsp.latest_candles(bars.filter((F.col("symbol") == symbol) & (F.col("bar_interval") == bar_interval)))
+    write_partitioned(hist, f"{out_dir}/history", ["symbol", "bar_interval"])
     if start is not None:
-        sel = sel.filter(F.col("bar_start") >= F.lit(start).cast("timestamp"))
+        hist = hist.filter(F.col("bar_start") >= F.lit(start).cast("timestamp"))
     if end is not None:
-        sel = sel.filter(F.col("bar_start") < F.lit(end).cast("timestamp"))
-    hist = rsp.latest_candles(sel)
-    write_partitioned(hist, f"{out_dir}/history", ["symbol", "bar_interval"])
+        hist = hist.filter(F.col("bar_start") < F.lit(end).cast("timestamp"))
     return hist
 
 
@@ -258,7 +258,7 @@ def bar_resample(spark: SparkSession, tables_dir: str, source: str = "1h", targe
         F.max_by("close", "bar_start").alias("close"), F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("source_bars"))
     return g.select("symbol", F.col("_t").alias("bar_start"), "open", "high", "low", "close",
-                    F.col("volume").try_cast("decimal(18,8)").alias("volume"), "source_bars")
+                    F.col("volume").cast("decimal(18,8)").alias("volume"), "source_bars")
 
 
 # --- archive and replay -----------------------------------------------------------------

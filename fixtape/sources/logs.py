@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def file_name() -> Column:
+    """Base name of the file that a row was read from. Spark gives it as part of an
+    address, in which a plus sign is no blank."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def log_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per line of the log files at ``paths`` (files, folders or globs):
     ``file`` (the file's base name) and ``value`` (the raw line), blank lines kept.
@@ -18,7 +24,7 @@ def log_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.text(paths)
     return raw.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file"),
+        file_name().alias("file"),
         F.col("value"),
     )
 

@@ -37,19 +37,22 @@ LATENESS = "10 minutes"
 DEFAULT_NEEDLE = "55=NEDUEUR"
 
 
-def _start(df: DataFrame, out_dir: str, mode: str, sink=None, fmt: str = "parquet", partition_by=None,
-           trigger: dict | None = None) -> StreamingQuery:
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/_checkpoint")
-    w = w.trigger(**(trigger or {"availableNow": True}))
+def _run(df: DataFrame, out_dir: str, mode: str, sink=None, fmt: str = "parquet", partition_by=None,
+         trigger: dict | None = None) -> StreamingQuery:
+    """Start a query and wait until it has caught up with its source. By default it then
+    ends; with a recurring trigger it keeps running (see ``spark.streams.active``)."""
+    trigger = trigger or {"availableNow": True}
+    w = df.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(**trigger)
     if sink is not None:
-        return w.foreachBatch(sink).start()
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    return w.format(fmt).option("path", f"{out_dir}/table").start()
-
-
-def _finish(q: StreamingQuery) -> None:
-    q.awaitTermination()
+        q = w.foreachBatch(sink).start()
+    else:
+        w = w.partitionBy(*partition_by) if partition_by else w
+        q = w.format(fmt).option("path", f"{out_dir}/table").start()
+    if "availableNow" in trigger or "once" in trigger:
+        q.awaitTermination()
+    else:
+        q.processAllAvailable()
+    return q
 
 
 # --- latest price and live book: keyed state, one row per key ---------------------------
@@ -57,21 +60,12 @@ def _finish(q: StreamingQuery) -> None:
 LATEST_PRICE_SCHEMA = "symbol string, ts timestamp, seq bigint, price decimal(18,8)"
 
 
-def latest_price_updates(ticks: DataFrame) -> DataFrame:
-    """Per symbol the trade with the greatest (ts, seq) so far; in update mode each
-    micro-batch emits the symbols it changed. A late trade never wins over a newer one."""
-    t = mkt.complete_trades(ticks).select("symbol", "price", ts_seq_key(F.col("ts"), F.col("seq")).alias("_k"))
-    g = t.groupBy("symbol").agg(F.max("_k").alias("_k"), F.max_by("price", "_k").alias("price"))
-    return g.select("symbol", key_ts(F.col("_k")).alias("ts"), key_seq(F.col("_k")).alias("seq"), "price")
-
-
 def stream_latest_price(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         trigger: dict | None = None) -> DataFrame:
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_latest_price")
-    q = _start(latest_price_updates(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update",
-               sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
-    _finish(q)
+    _run(mkt.latest_price(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update",
+         sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
     return read_keyed(spark, f"{out_dir}/table", ["symbol"], LATEST_PRICE_SCHEMA)
 
 
@@ -90,9 +84,8 @@ def stream_book_state(spark: SparkSession, tables_dir: str, out_dir: str | None
                       trigger: dict | None = None) -> DataFrame:
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_book_state")
-    q = _start(book_level_updates(table_stream(spark, tables_dir, "book_events")), out_dir, "update",
-               sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
-    _finish(q)
+    _run(book_level_updates(table_stream(spark, tables_dir, "book_events")), out_dir, "update",
+         sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
     levels = read_keyed(spark, f"{out_dir}/table", ["symbol", "side", "price"], BOOK_SCHEMA)
     return levels.filter(F.col("qty") > 0)
 
@@ -124,9 +117,8 @@ def stream_vwap(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     dropped, so a trade more than 10 minutes behind may be missing."""
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_vwap")
-    q = _start(vwap_windows(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update",
-               sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
-    _finish(q)
+    _run(vwap_windows(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update",
+         sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
     b = read_keyed(spark, f"{out_dir}/table", ["symbol", "bar_start"], VWAP_SCHEMA)
     return b.select("symbol", "bar_start", "volume", "notional",
                     F.when(F.col("volume") != 0, F.col("notional").cast("double") / F.col("volume").cast("double")).alias("vwap"),
@@ -171,9 +163,8 @@ def stream_sliding_volume(spark: SparkSession, tables_dir: str, out_dir: str | N
                           trigger: dict | None = None) -> DataFrame:
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_sliding_volume")
-    q = _start(sliding_volume_steps(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update",
-               sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
-    _finish(q)
+    _run(sliding_volume_steps(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update",
+         sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
     return windows_from_steps(read_keyed(spark, f"{out_dir}/table", ["symbol", "step_start"], _STEP_SCHEMA))
 
 
@@ -191,7 +182,7 @@ def stream_dedup_ticks(spark: SparkSession, tables_dir: str, out_dir: str | None
     restart emit no seq twice."""
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_dedup_ticks")
-    _finish(_start(dedup_stream(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "append", trigger=trigger))
+    _run(dedup_stream(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "append", trigger=trigger)
     from fixtape.schemas import TRADE_TICKS
     return spark.read.schema(TRADE_TICKS).parquet(f"{out_dir}/table")
 
@@ -246,8 +237,8 @@ def stream_price_alerts(spark: SparkSession, tables_dir: str, threshold: float =
                         trigger: dict | None = None) -> DataFrame:
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_price_alerts")
-    _finish(_start(price_alerts(table_stream(spark, tables_dir, "trade_ticks"), threshold), out_dir, "append",
-                   trigger=trigger))
+    _run(price_alerts(table_stream(spark, tables_dir, "trade_ticks"), threshold), out_dir, "append",
+         trigger=trigger)
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/table")
 
 
@@ -276,6 +267,7 @@ def session_activity(records: DataFrame, gap_seconds: int = 300, lateness: str =
     columns = [f.name for f in _SESSION_OUT.fields]
 
     def step(key, batches, state):
+        import numpy as np
         import pandas as pd
 
         if state.exists:
@@ -283,18 +275,20 @@ def session_activity(records: DataFrame, gap_seconds: int = 300, lateness: str =
         else:
             sessions = []
         mark = state.getCurrentWatermarkMs() * 1000
-        times = []
+        out = sessions
         for pdf in batches:
-            times.extend(int(t) for t in pdf["_us"])
-        times = [t for t in times if t >= mark]
-        merged = sorted(sessions + [[t, t + gap, 1] for t in times])
-        out = []
-        for s0, e0, c0 in merged:
-            if out and s0 < out[-1][1]:
-                out[-1][1] = max(out[-1][1], e0)
-                out[-1][2] += c0
-            else:
-                out.append([s0, e0, c0])
+            # A frame's times shrink to sessions before they meet those already known.
+            times = np.sort(pdf["_us"].to_numpy(np.int64))
+            times = times[times >= mark]
+            cuts = np.flatnonzero(np.diff(times) >= gap) + 1
+            new = [[int(part[0]), int(part[-1]) + gap, len(part)] for part in np.split(times, cuts) if len(part)]
+            merged, out = sorted(out + new), []
+            for s0, e0, c0 in merged:
+                if out and s0 < out[-1][1]:
+                    out[-1][1] = max(out[-1][1], e0)
+                    out[-1][2] += c0
+                else:
+                    out.append([s0, e0, c0])
         alive = [x for x in out if x[1] > mark]
         state.update(([x[0] for x in alive], [x[1] for x in alive], [x[2] for x in alive]))
         rows = [(key[0], pd.Timestamp(a, unit="us"), pd.Timestamp(b, unit="us"), c) for a, b, c in out]
@@ -313,9 +307,8 @@ def stream_session_activity(spark: SparkSession, tables_dir: str, out_dir: str |
     into an earlier one is dropped when reading, as its start lies inside it."""
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_session_activity")
-    q = _start(session_activity(table_stream(spark, tables_dir, "feed_records")), out_dir, "update",
-               sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
-    _finish(q)
+    _run(session_activity(table_stream(spark, tables_dir, "feed_records")), out_dir, "update",
+         sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
     s = read_keyed(spark, f"{out_dir}/table", ["symbol", "session_start"], SESSION_SCHEMA)
     from pyspark.sql import Window
     w = Window.partitionBy("symbol").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -329,7 +322,7 @@ def stream_feed_ticks(spark: SparkSession, tables_dir: str, out_dir: str | None
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_feed_ticks")
     ticks = fd.feed_trades(table_stream(spark, tables_dir, "feed_records"))
-    _finish(_start(ticks, out_dir, "append", trigger=trigger))
+    _run(ticks, out_dir, "append", trigger=trigger)
     schema = ("partition int, offset bigint, entry_pos int, ts timestamp, symbol string, "
               "price decimal(18,8), qty decimal(18,8)")
     return spark.read.schema(schema).parquet(f"{out_dir}/table")
@@ -348,7 +341,7 @@ def fix_feed_archive_stream_job(spark: SparkSession, tables_dir: str, out_dir: s
     out_dir = out_dir or run_dir(spark, "fix_feed_archive_stream_job")
     msgs = fd.feed_messages(table_stream(spark, tables_dir, "feed_records")).withColumn(
         "append_date", F.to_date("timestamp"))
-    _finish(_start(msgs, out_dir, "append", partition_by=["append_date"], trigger=trigger))
+    _run(msgs, out_dir, "append", partition_by=["append_date"], trigger=trigger)
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{out_dir}/table").drop("append_date")
 
 
@@ -377,7 +370,7 @@ def feed_bar_documents(records: DataFrame, lateness: str = LATENESS) -> DataFram
         F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", order).alias("close"), F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("trades"))
     g = g.select("symbol", F.col("w.start").alias("bar_start"), "open", "high", "low", "close",
-                 F.col("volume").try_cast("decimal(18,8)").alias("volume"), "trades")
+                 F.col("volume").cast("decimal(18,8)").alias("volume"), "trades")
     doc_id = F.concat(F.col("symbol"), F.lit("|"), F.date_format("bar_start", "yyyy-MM-dd'T'HH:mm:ss'Z'"))
     return g.select(doc_id.alias("doc_id"), *g.columns)
 
@@ -389,9 +382,8 @@ def fix_feed_metrics_stream_job(spark: SparkSession, tables_dir: str, out_dir: s
     changes nothing; the checkpoint lets a stopped job resume."""
     configure(spark)
     out_dir = out_dir or run_dir(spark, "fix_feed_metrics_stream_job")
-    q = _start(feed_bar_documents(table_stream(spark, tables_dir, "feed_records")), out_dir, "update",
-               sink=keyed_batch_writer(f"{out_dir}/documents"), trigger=trigger)
-    _finish(q)
+    _run(feed_bar_documents(table_stream(spark, tables_dir, "feed_records")), out_dir, "update",
+         sink=keyed_batch_writer(f"{out_dir}/documents"), trigger=trigger)
     return read_keyed(spark, f"{out_dir}/documents", ["doc_id"], METRICS_SCHEMA)
 
 
@@ -415,69 +407,42 @@ def stream_kline_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_kline_upsert")
     candles = rsp.kline_ingest(table_stream(spark, tables_dir, "api_responses"))
-    _finish(_start(candles, out_dir, "append", sink=_candle_batch_writer(f"{out_dir}/table"), trigger=trigger))
+    _run(candles, out_dir, "append", sink=_candle_batch_writer(f"{out_dir}/table"), trigger=trigger)
     return read_keyed(spark, f"{out_dir}/table", ["symbol", "bar_interval", "bar_start"], CANDLE_SCHEMA,
                       order=["fetched_at", "response_id"])
 
 
-FRESHNESS_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("bar_interval", T.StringType()),
-    T.StructField("last_ok_at", T.TimestampType()), T.StructField("last_seen_at", T.TimestampType()),
-    T.StructField("failures_since_ok", T.LongType()),
-])
-_FRESHNESS_STATE = T.StructType([
-    T.StructField("last_ok", T.LongType()), T.StructField("last_seen", T.LongType()),
-    T.StructField("fails", T.ArrayType(T.LongType())),
-])
-
+OUTCOME_SCHEMA = "symbol string, bar_interval string, fetched_at timestamp, usable boolean"
 
-def kline_freshness(responses: DataFrame) -> DataFrame:
-    """Per candle series (symbol, interval): latest usable fetch, latest fetch, and the
-    failures since the latest usable one. The state keeps only failures newer than
-    the latest usable fetch, so it stays small while a series is healthy."""
-    columns = [f.name for f in FRESHNESS_SCHEMA.fields]
-
-    def step(key, batches, state):
-        import pandas as pd
-
-        if state.exists:
-            last_ok, last_seen, fails = state.get[0], state.get[1], list(state.get[2])
-        else:
-            last_ok, last_seen, fails = None, None, []
-        for pdf in batches:
-            for us, ok in zip(pdf["_us"], pdf["_ok"]):
-                us = int(us)
-                last_seen = us if last_seen is None else max(last_seen, us)
-                if ok:
-                    if last_ok is None or us > last_ok:
-                        last_ok = us
-                        fails = [f for f in fails if f > us]
-                elif last_ok is None or us > last_ok:
-                    fails.append(us)
-        state.update((last_ok, last_seen, fails))
 
-        def to_ts(v):
-            return None if v is None else pd.Timestamp(v, unit="us")
+def kline_outcomes(responses: DataFrame) -> DataFrame:
+    """When each candle series (symbol, interval) was fetched and whether the response
+    was usable: status 200 and a JSON array."""
+    usable = (F.col("status") == 200) & starts_array(F.col("body")) & is_json(F.col("body"))
+    return responses.filter(F.col("endpoint") == "klines").select(
+        "symbol", "bar_interval", "fetched_at", F.coalesce(usable, F.lit(False)).alias("usable"))
 
-        yield pd.DataFrame([(key[0], key[1], to_ts(last_ok), to_ts(last_seen), len(fails))], columns=columns)
 
-    k = responses.filter(F.col("endpoint") == "klines").select(
-        "symbol", "bar_interval", F.unix_micros("fetched_at").alias("_us"),
-        ((F.col("status") == 200) & starts_array(F.col("body")) & is_json(F.col("body"))).alias("_ok"))
-    return k.groupBy("symbol", "bar_interval").applyInPandasWithState(
-        step, FRESHNESS_SCHEMA, _FRESHNESS_STATE, "update", "NoTimeout")
+def series_freshness(outcomes: DataFrame) -> DataFrame:
+    """Per series the latest usable fetch, the latest fetch, and the failures since the
+    latest usable one, whatever order the responses arrived in."""
+    last = outcomes.groupBy("symbol", "bar_interval").agg(
+        F.max(F.when(F.col("usable"), F.col("fetched_at"))).alias("last_ok_at"), F.max("fetched_at").alias("last_seen_at"))
+    o, s = outcomes.alias("o"), last.alias("s")
+    same = F.col("o.symbol").eqNullSafe(F.col("s.symbol")) & F.col("o.bar_interval").eqNullSafe(F.col("s.bar_interval"))
+    failed_since = ~F.col("usable") & F.coalesce(F.col("fetched_at") > F.col("last_ok_at"), F.col("last_ok_at").isNull())
+    return o.join(s, same).groupBy("s.symbol", "s.bar_interval", "last_ok_at", "last_seen_at").agg(
+        F.count_if(failed_since).alias("failures_since_ok"))
 
 
 def stream_kline_freshness(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            trigger: dict | None = None) -> DataFrame:
+    """Keeps the outcome of every candle request, without its body, as responses arrive;
+    the stream needs no state, and freshness is resolved when the table is read."""
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_kline_freshness")
-    q = _start(kline_freshness(table_stream(spark, tables_dir, "api_responses")), out_dir, "update",
-               sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
-    _finish(q)
-    schema = ("symbol string, bar_interval string, last_ok_at timestamp, last_seen_at timestamp, "
-              "failures_since_ok bigint")
-    return read_keyed(spark, f"{out_dir}/table", ["symbol", "bar_interval"], schema)
+    _run(kline_outcomes(table_stream(spark, tables_dir, "api_responses")), out_dir, "append", trigger=trigger)
+    return series_freshness(spark.read.schema(OUTCOME_SCHEMA).parquet(f"{out_dir}/table"))
 
 
 # --- log search -------------------------------------------------------------------------
@@ -497,6 +462,6 @@ def stream_log_search(spark: SparkSession, tables_dir: str, needle: str | None =
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_log_search")
     found = lg.log_search(table_stream(spark, tables_dir, "fix_lines"), needle).select("line_id", "file", "message")
-    _finish(_start(found, out_dir, "append", sink=_search_batch_writer(out_dir), trigger=trigger))
+    _run(found, out_dir, "append", sink=_search_batch_writer(out_dir), trigger=trigger)
     rows = spark.read.schema("line_id bigint, file string, message string, batch_id long").parquet(f"{out_dir}/rows")
     return rows.drop("batch_id")

@@ -13,23 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixtape.schemas import FEED_RECORDS, TABLES
+from fixtape.sources.logs import file_name
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files of table ``name`` in ``tables_dir`` (``<name>.parquet``, or
-    ``<name>*.parquet`` parts added later), read as a stream with the declared schema."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+#: Files that one micro-batch reads at most, so that a backlog arrives in many batches.
+FILES_PER_BATCH = 64
+
 
+def table_stream(spark: SparkSession, source: str | DataFrame, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Rows of table ``name`` as a stream with its declared schema.
 
-def folder_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``path``, with the declared schema of table ``name``."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    ``source`` is a folder in which Parquet files ``<name>*.parquet`` lie or appear, or
+    another stream with the table's columns, such as one of :func:`bus_stream`; every job
+    passes its second argument on to here.
+    """
+    if isinstance(source, DataFrame):
+        return source
+    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def bus_stream(spark: SparkSession, fmt: str = "kafka", options: Mapping[str, str] | None = None) -> DataFrame:
@@ -41,6 +42,7 @@ def bus_stream(spark: SparkSession, fmt: str = "kafka", options: Mapping[str, st
 
 
 def log_file_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of log files appearing in ``path``: ``file`` (base name) and ``value``."""
+    """Lines of log files appearing in ``path``: ``file`` (base name) and ``value``; their
+    ``line_id`` is null."""
     raw = spark.readStream.format("text").load(path)
-    return raw.select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file"), "value")
+    return raw.select(F.lit(None).cast("long").alias("line_id"), file_name().alias("file"), "value")

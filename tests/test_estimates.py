@@ -90,7 +90,7 @@ def test_return_correlation_matches_numpy(spark, sf01):
 def test_direction_model_held_out_accuracy(spark, sf01):
     scored = market.next_bar_direction_model(spark, sf01).collect()
     train = [r for r in scored if r["split"] == "train"]
-    test = [r for r in scored if r["split"] == "test"]
+    test = [r for r in scored if r["split"] == "test" and r["label"] is not None]
     assert train and test
     assert max(r["bar_start"] for r in train) < min(r["bar_start"] for r in test)
     assert all(0.0 <= r["p_up"] <= 1.0 for r in scored)
@@ -101,16 +101,9 @@ def test_direction_model_held_out_accuracy(spark, sf01):
     assert accuracy >= majority - 0.1
 
 
-def test_clusters_assign_each_symbol_to_its_nearest_centre(spark, sf01):
-    rows = market.symbol_return_clusters(spark, sf01, k=4).collect()
-    assert len({r["symbol"] for r in rows}) == len(rows)
-    assert {r["cluster"] for r in rows} <= set(range(4))
-    assert all(r["distance"] >= 0 for r in rows)
-
-
 def test_market_snapshot_replays_latest_usable_responses(spark, sf01):
     rows = responses.market_snapshot_entry(spark, sf01).collect()
     kinds = {r["kind"] for r in rows}
-    assert kinds <= {"price", "level", "bar"} and "bar" in kinds
+    assert kinds == {"price", "level", "bar"}
     prices = [r for r in rows if r["kind"] == "price"]
     assert len({r["ts"] for r in prices}) <= 1

@@ -21,6 +21,7 @@ def test_log_files_round_trip(spark, sf001, scratch):
     out = os.path.join(scratch, "logs")
     write_log_files(lines, out)
     back = log_scan(spark, os.path.join(out, "*"))
+    assert not back.filter("file is null or file = ''").count()
     assert back.count() == lines.count()
     assert back.select("value").exceptAll(lines.select("value")).count() == 0
     assert lines.select("value").exceptAll(back.select("value")).count() == 0

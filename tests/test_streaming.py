@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from fixtape.schemas import API_RESPONSES, TRADE_TICKS
 from fixtape.streaming import jobs
 from fixtape.streaming.sinks import keyed_batch_writer, read_keyed
+from fixtape.streaming.sources import log_file_stream
 
 
 def _land(folder: str, name: str, part: int, rows: list[tuple], schema) -> None:
@@ -110,3 +111,38 @@ def test_replaying_a_batch_changes_nothing(spark, scratch):
     write(spark.createDataFrame([("a", 3)], "doc_id string, v int"), 1)
     got = sorted((r["doc_id"], r["v"]) for r in read_keyed(spark, path, ["doc_id"], "doc_id string, v int").collect())
     assert got == [("a", 3), ("b", 2)]
+
+
+def test_jobs_give_one_result_in_one_batch_and_in_several(spark, sf001, scratch):
+    """Each table is read whole, and cut by arrival time into three files that land in turn."""
+    cases = {"trade_ticks": ("stream_latest_price", "stream_sliding_volume", "stream_dedup_ticks"),
+             "book_events": ("stream_book_state",), "fix_lines": ("stream_log_search",),
+             "feed_records": ("stream_feed_ticks", "stream_session_activity", "fix_feed_archive_stream_job"),
+             "api_responses": ("stream_kline_freshness", "stream_kline_upsert")}
+    for name, names in cases.items():
+        table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+        arrival = [c for c in ("received_at", "timestamp", "fetched_at") if c in table.column_names]
+        table = table.sort_by(arrival[0]) if arrival else table
+        whole = {job: getattr(jobs, job)(spark, sf001) for job in names}
+        src, third = os.path.join(scratch, name), len(table) // 3 + 1
+        os.makedirs(src)
+        for part in range(3):
+            pq.write_table(table.slice(part * third, third), os.path.join(src, f"{name}_{part}.parquet"))
+            parts = {job: getattr(jobs, job)(spark, src, out_dir=os.path.join(scratch, job)) for job in names}
+        for job in names:
+            one, many = (sorted(map(str, df.collect())) for df in (whole[job], parts[job]))
+            assert one == many and (one or job == "stream_log_search"), job
+
+
+def test_a_job_runs_on_log_files_and_keeps_running(spark, scratch):
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.log"), "w") as f:
+        f.write("35=X\x0155=AB\x01\n35=0\x01\n")
+    before = {q.id for q in spark.streams.active}
+    found = jobs.stream_log_search(spark, log_file_stream(spark, folder), "55=AB", os.path.join(scratch, "out"),
+                                   trigger={"processingTime": "1 second"})
+    assert [(r["file"], r["message"]) for r in found.collect()] == [("a.log", "{35=X, 55=AB}")]
+    running = [q for q in spark.streams.active if q.id not in before]
+    assert len(running) == 1
+    running[0].stop()
