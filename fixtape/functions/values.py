@@ -20,6 +20,11 @@ DECIMAL_FORM = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 FIX_TIME_FORM = r"\A[0-9]{8}-[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
+def digest(value: Column) -> Column:
+    """The SHA-256 of a text or binary value: 32 bytes that stand for it in a shuffle."""
+    return F.unhex(F.sha2(value, 256))
+
+
 def to_bigint(text: Column) -> Column:
     """Text of an integer as BIGINT; null when not an untrimmed integer or too large."""
     return F.when(text.rlike(INTEGER_FORM), text.try_cast(T.LongType()))

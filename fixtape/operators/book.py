@@ -75,28 +75,23 @@ def book_imbalance(book: DataFrame, n: int = 10) -> DataFrame:
 def liquidity_bands(book: DataFrame, bands_bps=BANDS_BPS) -> DataFrame:
     """Visible size and notional within each band (basis points of mid) around mid.
 
-    The mids are one row per symbol; they are joined back by symbol and the bands
-    come from a literal array, so no level is compared with another symbol's mid.
+    The mids are one row per symbol and are joined back by symbol; one aggregation then
+    sums all bands of a side.
     """
     q = best_quotes(book).filter(F.col("best_bid").isNotNull() & F.col("best_ask").isNotNull())
     # Twice the mid keeps the band test in exact decimal arithmetic:
     # |price - mid| <= mid * bps / 10000  <=>  |2 * price - 2 * mid| * 10000 <= 2 * mid * bps.
     mids = q.select("symbol", (F.col("best_bid") + F.col("best_ask")).alias("twice_mid"))
-    lv = book.join(mids, "symbol").select("symbol", "side", "price", "qty", "twice_mid",
-                                          F.explode(F.array(*[F.lit(b) for b in bands_bps])).alias("band_bps"))
-    within = (F.abs(F.col("price") * 2 - F.col("twice_mid")) * F.lit(10000)
-              <= F.col("twice_mid") * F.col("band_bps"))
-    sides = book.join(mids.select("symbol"), "symbol").select("symbol", "side").distinct()
-    hits = lv.filter(within).groupBy("symbol", "side", "band_bps").agg(
-        F.sum("qty").cast(SUM_T).alias("qty"),
-        F.sum(F.col("price").cast("double") * F.col("qty").cast("double")).alias("notional"),
-        F.count(F.lit(1)).alias("levels"))
-    grid = sides.select("symbol", "side", F.explode(F.array(*[F.lit(b) for b in bands_bps])).alias("band_bps"))
-    out = grid.join(hits, ["symbol", "side", "band_bps"], "left")
-    return out.select("symbol", "side", F.col("band_bps").cast("int").alias("band_bps"),
-                      F.coalesce("qty", F.lit(0).cast(SUM_T)).alias("qty"),
-                      F.coalesce("notional", F.lit(0.0)).alias("notional"),
-                      F.coalesce("levels", F.lit(0).cast("long")).alias("levels"))
+    far = F.abs(F.col("price") * 2 - F.col("twice_mid")) * F.lit(10000)
+    within = lambda bps: far <= F.col("twice_mid") * F.lit(bps)
+    zero = F.lit(0).cast(SUM_T)
+    sums = [F.struct(
+        F.lit(bps).alias("band_bps"),
+        F.coalesce(F.sum(F.when(within(bps), F.col("qty"))), zero).cast(SUM_T).alias("qty"),
+        F.coalesce(F.sum(F.when(within(bps), F.col("price").cast("double") * F.col("qty").cast("double"))), F.lit(0.0)).alias("notional"),
+        F.count_if(within(bps)).alias("levels")) for bps in bands_bps]
+    sides = book.join(mids, "symbol").groupBy("symbol", "side").agg(F.array(*sums).alias("_bands"))
+    return sides.select("symbol", "side", F.inline("_bands"))
 
 
 def approx_distinct_levels(updates: DataFrame) -> DataFrame:
@@ -115,3 +110,23 @@ def approx_distinct_levels(updates: DataFrame) -> DataFrame:
 
 def crossed(quotes: DataFrame) -> Column:
     return quotes["best_bid"].isNotNull() & quotes["best_ask"].isNotNull() & (quotes["best_bid"] >= quotes["best_ask"])
+
+
+def market_order_cost(book: DataFrame, notional: float = 10_000) -> DataFrame:
+    """What a market order worth ``notional`` pays against the live levels of each symbol.
+
+    A ``buy`` takes asks from the lowest price up, a ``sell`` takes bids from the highest
+    down, the last level only in part. ``complete`` tells whether the book holds enough."""
+    order = F.lit(notional).cast("decimal(38,16)")
+    value = F.col("price") * F.col("qty")
+    levels = book.filter("price > 0").withColumn("_upto", F.sum(value).over(_signed_rank().rowsBetween(Window.unboundedPreceding, 0)))
+    taken = levels.withColumn("_before", F.col("_upto") - value).filter(F.col("_before") < order)
+    whole = F.coalesce(F.sum(F.when(F.col("_upto") <= order, F.col("qty"))).cast("double"), F.lit(0.0))
+    part = F.coalesce(F.sum(F.when(F.col("_upto") > order, (order - F.col("_before")).cast("double") / F.col("price").cast("double"))), F.lit(0.0))
+    g = taken.groupBy("symbol", "side").agg(
+        F.min("price").alias("_lowest"), F.max("price").alias("_highest"), F.count(F.lit(1)).alias("levels"),
+        F.least(F.max("_upto"), order).cast("double").alias("filled"), (whole + part).alias("qty"), (F.max("_upto") >= order).alias("complete"))
+    ask = F.col("side") == "ask"
+    return g.select("symbol", F.when(ask, "buy").otherwise("sell").alias("side"),
+                    F.when(ask, F.col("_lowest")).otherwise(F.col("_highest")).alias("best_price"),
+                    "levels", "filled", "qty", (F.col("filled") / F.col("qty")).alias("avg_price"), "complete")

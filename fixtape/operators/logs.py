@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixtape.functions import fix
-from fixtape.functions.values import fix_time, to_bigint, to_decimal
+from fixtape.functions.buckets import bucket_index, bucket_start
+from fixtape.functions.values import digest, fix_time, to_bigint, to_decimal
+from fixtape.operators.quantiles import nearest_rank
 from fixtape.operators.sequence import with_previous
 
 
-
-
 def _keep(lines: DataFrame, exclude: Iterable[str] = ("value",)) -> list[str]:
     skip = set(exclude)
     return [c for c in lines.columns if c not in skip]
@@ -189,19 +189,6 @@ def log_book_updates(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> Da
 
 # --- reports ----------------------------------------------------------------------------
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct (file, value) once, with the smallest line_id: the lines that are
-    not verbatim repeats of an earlier line of their file. One aggregation, combined
-    map-side, so even a value repeated millions of times costs one row per task."""
-    return lines.groupBy("file", "value").agg(F.min("line_id").alias("line_id"))
-
-
-def first_copies(lines: DataFrame) -> DataFrame:
-    """Adds ``first_line_id``: the smallest line_id of the same file with the same value."""
-    firsts = lines.groupBy("file", "value").agg(F.min("line_id").alias("first_line_id"))
-    return lines.join(firsts, on=["file", "value"], how="inner")
-
-
 def message_type_counts(lines: DataFrame) -> DataFrame:
     """Lines per (file, msg_type); msg_type null for lines without an accepted 35."""
     typed = lines.select("file", F.try_element_at(fix.message_map(F.col("value")), F.lit(fix.MSG_TYPE)).alias("msg_type"))
@@ -250,11 +237,14 @@ def sequence_gaps(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
     Possible resends (43=Y) and verbatim repeats of an earlier line are skipped. The
     per-file scan is split into line-id chunks (see :mod:`fixtape.operators.sequence`).
     """
-    p = parsed(first_lines(lines), ["file", "line_id"]).select("file", "line_id", _map().alias("_m"))
-    p = p.select("file", "line_id",
+    p = parsed(lines.withColumn("_h", digest(F.col("value"))), ["file", "line_id", "_h"]).select(
+        "file", "line_id", "_h", _map().alias("_m"))
+    p = p.select("file", "line_id", "_h",
                  header_value(F.col("_m"), fix.SEQ_NUM, "bigint").alias("seq_num"),
                  header_value(F.col("_m"), fix.POSS_DUP).alias("_pd"))
-    p = p.filter(F.col("seq_num").isNotNull() & ~F.coalesce(F.col("_pd") == "Y", F.lit(False))).drop("_pd")
+    p = p.filter(F.col("seq_num").isNotNull() & ~F.coalesce(F.col("_pd") == "Y", F.lit(False)))
+    # Equal lines have equal fields: the first copy of each is the smallest line_id.
+    p = p.groupBy("file", "_h", "seq_num").agg(F.min("line_id").alias("line_id")).drop("_h")
     p = with_previous(p, ["file"], ["line_id"], ["seq_num"], F.floor(F.col("line_id") / chunk_lines))
     prev, cur = F.col("prev_seq_num"), F.col("seq_num")
     kind = (F.when(cur > prev + 1, "gap").when((cur == 1) & (prev >= 1), "reset")
@@ -267,23 +257,20 @@ def sequence_gaps(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
 def resend_duplicates(lines: DataFrame) -> DataFrame:
     """Verbatim repeats of an earlier non-empty line of the file (kind ``copy``) and
     lines flagged as possible resends with 43=Y (kind ``poss_dup``)."""
-    p = parsed(first_copies(lines), ["file", "line_id", "first_line_id", "value"]).select(
-        "file", "line_id", "first_line_id", "value", _map().alias("_m"))
-    p = p.select("file", "line_id", "first_line_id", F.col("value"),
-                 header_value(F.col("_m"), fix.SEQ_NUM, "bigint").alias("seq_num"),
+    lines = lines.filter(F.col("value") != "").select("file", "line_id", "value", digest(F.col("value")).alias("_h"))
+    firsts = lines.groupBy("file", "_h").agg(F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("_n"))
+    p = parsed(lines, ["file", "line_id", "_h"]).select("file", "line_id", "_h", _map().alias("_m"))
+    p = p.select("file", "line_id", "_h", header_value(F.col("_m"), fix.SEQ_NUM, "bigint").alias("seq_num"),
                  (header_value(F.col("_m"), fix.POSS_DUP) == "Y").alias("_pd"))
-    copies = (p.filter((F.col("value") != "") & (F.col("line_id") > F.col("first_line_id")))
-              .select("line_id", F.lit("copy").alias("kind"), "file", "first_line_id", "seq_num"))
-    flagged = (p.filter(F.col("_pd"))
-               .select("line_id", F.lit("poss_dup").alias("kind"), "file",
-                       F.lit(None).cast("long").alias("first_line_id"), "seq_num"))
-    return copies.unionByName(flagged)
+    p = p.join(firsts.filter(F.col("_n") > 1).drop("_n"), ["file", "_h"], "left")
+    kinds = F.array(F.when(F.col("line_id") > F.col("first_line_id"), "copy"), F.when(F.col("_pd"), "poss_dup"))
+    return p.select("line_id", F.explode(F.array_compact(kinds)).alias("kind"), "file", "first_line_id", "seq_num").withColumn(
+        "first_line_id", F.when(F.col("kind") == "copy", F.col("first_line_id")))
 
 
 def heartbeat_gaps(lines: DataFrame, threshold_seconds: float = 60.0, chunk: str = "1d") -> DataFrame:
     """Silent periods: consecutive distinct sending times of a file more than
     ``threshold_seconds`` apart (43=Y lines and unreadable times ignored)."""
-    from fixtape.functions.buckets import bucket_index
     p = parsed(lines, ["file"]).select("file", _map().alias("_m"))
     p = p.select("file", header_value(F.col("_m"), fix.SENDING_TIME, "fix_time").alias("t"),
                  header_value(F.col("_m"), fix.POSS_DUP).alias("_pd"))
@@ -304,3 +291,27 @@ def reject_summary(lines: DataFrame) -> DataFrame:
         F.count_distinct("line_id").alias("lines"),
         F.min_by("token", F.struct("line_id", "pos")).alias("example"),
     )
+
+
+def gateway_latency(entries: DataFrame) -> DataFrame:
+    """Time from a message's sending time to its receipt, per session and UTC hour.
+
+    Inbound lines of the session log with a readable sending time count, without resends
+    (43=Y) and later copies of a line. ``negative`` counts those received before they were
+    sent, as clocks differ; the quantiles are exact (nearest rank), in microseconds."""
+    keep = ["session", "entry_id", "logged_at", "direction", "_h"]
+    p = parsed(entries.withColumn("_h", digest(F.col("value"))), keep).select(*keep, _map().alias("_m"))
+    p = p.select(*keep, header_value(F.col("_m"), fix.SENDING_TIME, "fix_time").alias("_sent"),
+                 header_value(F.col("_m"), fix.POSS_DUP, "flag").alias("_pd")).filter("_sent is not null and not _pd")
+    # An entry stored twice under one id is two lines; a later id with the same text is a copy.
+    stored = p.groupBy("session", "_h", "_sent", "entry_id", "logged_at", "direction").agg(F.count(F.lit(1)).alias("_n"))
+    first = stored.groupBy("session", "_h", "_sent").agg(F.min_by(F.struct("direction", "logged_at", "_n"), "entry_id").alias("_l"))
+    lags = first.filter("_l.direction = 'in'").select(
+        "session", bucket_start(F.col("_l.logged_at"), "1h").alias("hour_start"),
+        (F.unix_micros("_l.logged_at") - F.unix_micros("_sent")).alias("lag"), F.explode(F.sequence(F.lit(1), F.col("_l._n"))).alias("_i"))
+    lags = lags.filter("lag is not null")
+    negative = lags.groupBy("session", "hour_start").agg(F.count_if(F.col("lag") < 0).alias("negative"))
+    found = nearest_rank(lags, ["session", "hour_start"], "lag", {"p50_us": 500, "p99_us": 990})
+    same = F.col("f.session").eqNullSafe(F.col("g.session")) & (F.col("f.hour_start") == F.col("g.hour_start"))
+    return found.alias("f").join(negative.alias("g"), same).select(
+        "f.session", "f.hour_start", F.col("n").alias("messages"), "negative", "p50_us", "p99_us", F.col("high").alias("max_us"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fixtape.functions.buckets import bucket_index, bucket_start, index_start, interval_micros
 from fixtape.functions.ordering import key_seq, key_ts, ts_seq_key
+from fixtape.operators.quantiles import nearest_rank
 from fixtape.operators.sequence import with_previous
 
 PRICE_T = "decimal(18,8)"
@@ -91,6 +92,14 @@ def ohlcv_bars(ticks: DataFrame, bar_interval: str = "1h", volume_type: str = PR
                     "close", F.col("volume").cast(volume_type).alias("volume"), "trades")
 
 
+def close_bars(ticks: DataFrame, bar_interval: str = "1h") -> DataFrame:
+    """Only the close of every bar. Repeated trades cannot change it, so they need not be
+    dropped first and the trades are shuffled once, combined map-side."""
+    t = complete_trades(ticks).select("symbol", "price", bucket_start(F.col("ts"), bar_interval).alias("bar_start"),
+                                      ts_seq_key(F.col("ts"), F.col("seq")).alias("_k"))
+    return t.groupBy("symbol", "bar_start").agg(F.max_by("price", "_k").alias("close"))
+
+
 def vwap_bars(ticks: DataFrame, bar_interval: str = "1h") -> DataFrame:
     t = clean_trades(ticks, "seq", "ts", "symbol", "price", "qty").select(
         "symbol", "price", "qty", bucket_start(F.col("ts"), bar_interval).alias("bar_start"))
@@ -224,26 +233,13 @@ def price_jumps(ticks: DataFrame, threshold: float = 0.02, chunk: str = "1h") ->
 
 
 def trade_size_quantiles(ticks: DataFrame) -> DataFrame:
-    """Exact nearest-rank p50, p90, p99 of trade size per symbol and UTC day.
-
-    Sizes are first counted per distinct value (partial aggregation), then a running
-    count over the distinct sizes of each group finds the smallest size whose share
-    reaches each fraction; integer arithmetic keeps the rank test exact.
-    """
+    """Exact nearest-rank p50, p90, p99 of trade size per symbol and UTC day."""
     t = dedup_trades(ticks.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull() & F.col("qty").isNotNull()),
                      "seq", "symbol", "ts", "qty")
-    t = t.select("symbol", F.to_date("ts").alias("day"), "qty")
-    counts = t.groupBy("symbol", "day", "qty").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("symbol", "day").orderBy("qty").rowsBetween(Window.unboundedPreceding, 0)
-    wall = Window.partitionBy("symbol", "day")
-    c = counts.select("symbol", "day", "qty", F.sum("_n").over(w).alias("_cum"), F.sum("_n").over(wall).alias("_tot"))
-
-    def pick(pct: int) -> Column:
-        return F.min(F.when(F.col("_cum") * 100 >= F.col("_tot") * pct, F.col("qty")))
-
-    return c.groupBy("symbol", "day").agg(
-        F.max("_tot").alias("trades"), F.min("qty").alias("min_qty"),
-        pick(50).alias("p50"), pick(90).alias("p90"), pick(99).alias("p99"), F.max("qty").alias("max_qty"))
+    q = nearest_rank(t.select("symbol", F.to_date("ts").alias("day"), "qty"), ["symbol", "day"], "qty",
+                     {"p50": 500, "p90": 900, "p99": 990}, unit=1e-8)
+    return q.select("symbol", "day", F.col("n").alias("trades"), F.col("low").alias("min_qty"), "p50", "p90", "p99",
+                    F.col("high").alias("max_qty"))
 
 
 def approx_trade_size_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:

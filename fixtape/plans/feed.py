@@ -20,3 +20,8 @@ def feed_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.duplicate_messages(_records(spark, tables_dir))
+
+
+def feed_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag of the bus behind the senders; tells which watermark the streaming jobs need."""
+    return feed.lag_profile(_records(spark, tables_dir))

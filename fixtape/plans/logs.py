@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fixtape.functions import fix
-from fixtape.functions.values import fix_time, to_bigint
+from fixtape.functions.values import digest, fix_time, to_bigint
 from fixtape.operators import logs
 from fixtape.session import configure, run_dir
 from fixtape.sources.logs import log_scan
@@ -100,6 +100,11 @@ def fix_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.reject_summary(_lines(spark, tables_dir))
 
 
+def fix_gateway_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long messages take from their sender to the gateway (table ``session_log``)."""
+    return logs.gateway_latency(read_table(configure(spark), tables_dir, "session_log"))
+
+
 def fix_log_book_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bid and ask entries of incremental refreshes as book updates."""
     return logs.log_book_updates(_lines(spark, tables_dir))
@@ -111,13 +116,15 @@ def fix_log_book_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     Verbatim repeats of an earlier line of the file and 43=Y resends are skipped; the
     last update per level by (ts, line_id, entry_pos) sets its size.
     """
-    lines = _lines(spark, tables_dir)
-    firsts = logs.parse_once(logs.first_lines(lines), F.col("line_id"), F.col("value"),
-                             F.try_element_at(fix.message_map(F.col("value")), F.lit(fix.POSS_DUP)).alias("_pd"))
-    fresh = firsts.filter(~F.coalesce(F.col("_pd") == "Y", F.lit(False)))
-    upd = logs.log_book_updates(fresh.select("line_id", "value"))
+    lines = logs.parse_once(
+        _lines(spark, tables_dir), F.col("line_id"), F.col("value"), digest(F.concat_ws("\n", "file", "value")).alias("copy_of"),
+        F.try_element_at(fix.message_map(F.col("value")), F.lit(fix.POSS_DUP)).alias("_pd"))
+    fresh = lines.filter(~F.coalesce(F.col("_pd") == "Y", F.lit(False)))
+    upd = logs.log_book_updates(fresh, keep=("line_id", "copy_of"))
     upd = upd.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull()
                      & F.col("price").isNotNull() & F.col("qty").isNotNull())
+    # A repeated line counts at its first place; only its digest is shuffled.
+    upd = upd.groupBy("symbol", "side", "price", "ts", "entry_pos", "qty", "copy_of").agg(F.min("line_id").alias("line_id"))
     last = upd.groupBy("symbol", "side", "price").agg(
         F.max_by(F.struct("qty", "ts"), F.struct("ts", "line_id", "entry_pos")).alias("_l"))
     return (last.filter(F.col("_l.qty") > 0)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +73,7 @@ def top_volume_symbols(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 
 def bar_returns(spark: SparkSession, tables_dir: str, bar_interval: str = "1h") -> DataFrame:
-    return mkt.bar_returns(mkt.ohlcv_bars(_ticks(spark, tables_dir), bar_interval))
+    return mkt.bar_returns(mkt.close_bars(_ticks(spark, tables_dir), bar_interval))
 
 
 def rolling_volatility(spark: SparkSession, tables_dir: str, n: int = 24, bar_interval: str = "1h") -> DataFrame:
@@ -78,11 +81,11 @@ def rolling_volatility(spark: SparkSession, tables_dir: str, n: int = 24, bar_in
 
 
 def moving_averages(spark: SparkSession, tables_dir: str, short: int = 20, long: int = 50) -> DataFrame:
-    return mkt.moving_averages(mkt.ohlcv_bars(_ticks(spark, tables_dir), "1h"), short, long)
+    return mkt.moving_averages(mkt.close_bars(_ticks(spark, tables_dir), "1h"), short, long)
 
 
 def ema_prices(spark: SparkSession, tables_dir: str, span: int = 20) -> DataFrame:
-    return mkt.ema_prices(mkt.ohlcv_bars(_ticks(spark, tables_dir), "1h"), span)
+    return mkt.ema_prices(mkt.close_bars(_ticks(spark, tables_dir), "1h"), span)
 
 
 def gap_filled_bars(spark: SparkSession, tables_dir: str, bar_interval: str = "1h") -> DataFrame:
@@ -107,7 +110,7 @@ def heavy_hitter_symbols(spark: SparkSession, tables_dir: str, share: float = 0.
 
 def return_correlation(spark: SparkSession, tables_dir: str, min_overlap: int = 24) -> DataFrame:
     from fixtape.operators.correlation import pairwise_correlation
-    r = mkt.bar_returns(mkt.ohlcv_bars(_ticks(spark, tables_dir), "1h"))
+    r = mkt.bar_returns(mkt.close_bars(_ticks(spark, tables_dir), "1h"))
     return pairwise_correlation(r.filter(F.col("log_return").isNotNull()), min_overlap)
 
 
@@ -195,3 +198,55 @@ def quoted_spread_profile(spark: SparkSession, tables_dir: str, chunk_rows: int
         F.max(F.when(normal, F.col("spread"))).alias("max_spread"),
         F.avg(F.when(normal, bps)).alias("mean_spread_bps"))
     return g
+
+
+def market_order_cost(spark: SparkSession, tables_dir: str, notional: float = 10_000) -> DataFrame:
+    """Price of a market order of a given value against the current book of every symbol."""
+    return bk.market_order_cost(bk.book_state(_book(spark, tables_dir)), notional)
+
+
+def trade_markouts(spark: SparkSession, tables_dir: str, horizons: Sequence[int] = (1, 60, 300), chunk_rows: int = 50_000) -> DataFrame:
+    """Where the market stood some seconds after each trade.
+
+    ``mid_then`` is the middle of the book after all updates up to that time, and
+    ``markout`` how far it moved in favour of the side that took the trade. Both are null
+    where a side of the book is empty or the book's record ends before."""
+    from fixtape.operators.replay import quotes_at
+    trades = mkt.clean_trades(_ticks(spark, tables_dir), "seq", "symbol", "ts", "price", "aggressor")
+    book = _book(spark, tables_dir)
+    end = bk.valid_updates(book).agg(F.max(F.unix_micros("ts"))).first()[0]
+    probes = trades.withColumn("_h", F.explode(F.array(*map(F.lit, horizons)))).select(
+        "seq", "symbol", F.timestamp_micros(F.unix_micros("ts") + F.col("_h") * 1_000_000).alias("ts"), "price",
+        F.concat_ws(" ", F.col("_h").cast("string"), "aggressor").alias("label"))
+    q = quotes_at(probes, book, chunk_rows).withColumn("_l", F.split("label", " ", 2))
+    horizon, then = F.col("_l")[0].cast("int"), F.unix_micros("ts")
+    mid = ((F.col("best_bid") + F.col("best_ask")) * F.lit(Decimal("0.5"))).cast("decimal(19,9)")
+    q = q.withColumn("mid_then", F.when(then <= F.lit(end), mid))
+    side = F.get("_l", F.lit(1))
+    return q.select("seq", horizon.alias("horizon_seconds"), "symbol",
+                    F.timestamp_micros(then - horizon * F.lit(1_000_000).cast("long")).alias("ts"), "price", "mid_then",
+                    F.when(side == "buy", F.col("mid_then") - F.col("price"))
+                    .when(side == "sell", F.col("price") - F.col("mid_then")).cast("decimal(20,9)").alias("markout"))
+
+
+def book_spread_profile(spark: SparkSession, tables_dir: str, chunk_rows: int = 50_000) -> DataFrame:
+    """Spread and size at the best prices per symbol and UTC hour, weighted by the time for
+    which each quote stood. Only time with both sides quoted counts; a quote that lasts
+    over several hours counts in each."""
+    from fixtape.functions.buckets import bucket_index, index_start
+    from fixtape.operators.replay import top_of_book_series as replay
+    from fixtape.operators.sequence import with_previous
+    state = ["best_bid", "bid_qty", "best_ask", "ask_qty"]
+    q = replay(_book(spark, tables_dir), chunk_rows).filter("symbol is not null")
+    q = q.groupBy("symbol", "ts").agg(F.max_by(F.struct(*state), "seq").alias("q")).select("symbol", "ts", "q.*")
+    q = with_previous(q, ["symbol"], ["ts"], ["ts", *state], bucket_index(F.col("ts"), "1h"))
+    q = q.filter("prev_best_bid is not null and prev_best_ask is not null")
+    hour = F.explode(F.sequence(bucket_index(F.col("prev_ts"), "1h"), bucket_index(F.col("ts"), "1h")))
+    q = q.withColumn("_hour", hour).withColumn("hour_start", index_start(F.col("_hour"), "1h"))
+    start = F.unix_micros("hour_start")
+    held = F.least(F.unix_micros("ts"), start + 3_600_000_000) - F.greatest(F.unix_micros("prev_ts"), start)
+    q = q.withColumn("_s", held / F.lit(1e6)).filter("_s > 0")
+    mean = lambda value: F.sum(value.cast("double") * F.col("_s")) / F.sum("_s")
+    return q.groupBy("symbol", "hour_start").agg(
+        F.sum("_s").alias("quoted_seconds"), mean(F.col("prev_best_ask") - F.col("prev_best_bid")).alias("avg_spread"),
+        mean(F.col("prev_bid_qty")).alias("avg_bid_qty"), mean(F.col("prev_ask_qty")).alias("avg_ask_qty"))

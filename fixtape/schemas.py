@@ -55,7 +55,17 @@ FEED_RECORDS = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# The gateway's own log of its FIX sessions, in both directions.
+SESSION_LOG = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("session", T.StringType()),
+    T.StructField("logged_at", T.TimestampType()),
+    T.StructField("direction", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+
 TABLES = {
+    "session_log": SESSION_LOG,
     "fix_lines": FIX_LINES,
     "api_responses": API_RESPONSES,
     "trade_ticks": TRADE_TICKS,

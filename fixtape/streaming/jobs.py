@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fixtape.functions.buckets import bucket_index
 from fixtape.functions.json import is_json, starts_array
 from fixtape.functions.ordering import key_seq, key_ts, ts_seq_key
 from fixtape.functions.values import fix_time
@@ -29,8 +30,9 @@ from fixtape.operators import feed as fd
 from fixtape.operators import logs as lg
 from fixtape.operators import market as mkt
 from fixtape.operators import responses as rsp
+from fixtape.operators.sequence import with_previous
 from fixtape.session import configure, run_dir
-from fixtape.streaming.sinks import keyed_batch_writer, read_keyed
+from fixtape.streaming.sinks import KeyedTable
 from fixtape.streaming.sources import table_stream
 
 LATENESS = "10 minutes"
@@ -64,9 +66,9 @@ def stream_latest_price(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         trigger: dict | None = None) -> DataFrame:
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_latest_price")
-    _run(mkt.latest_price(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update",
-         sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
-    return read_keyed(spark, f"{out_dir}/table", ["symbol"], LATEST_PRICE_SCHEMA)
+    table = KeyedTable(f"{out_dir}/table", ["symbol"], LATEST_PRICE_SCHEMA)
+    _run(mkt.latest_price(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update", sink=table.write, trigger=trigger)
+    return table.read(spark)
 
 
 BOOK_SCHEMA = "symbol string, side string, price decimal(18,8), qty decimal(18,8), ts timestamp, seq bigint"
@@ -84,9 +86,9 @@ def stream_book_state(spark: SparkSession, tables_dir: str, out_dir: str | None
                       trigger: dict | None = None) -> DataFrame:
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_book_state")
-    _run(book_level_updates(table_stream(spark, tables_dir, "book_events")), out_dir, "update",
-         sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
-    levels = read_keyed(spark, f"{out_dir}/table", ["symbol", "side", "price"], BOOK_SCHEMA)
+    table = KeyedTable(f"{out_dir}/table", ["symbol", "side", "price"], BOOK_SCHEMA)
+    _run(book_level_updates(table_stream(spark, tables_dir, "book_events")), out_dir, "update", sink=table.write, trigger=trigger)
+    levels = table.read(spark)
     return levels.filter(F.col("qty") > 0)
 
 
@@ -117,9 +119,9 @@ def stream_vwap(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     dropped, so a trade more than 10 minutes behind may be missing."""
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_vwap")
-    _run(vwap_windows(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update",
-         sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
-    b = read_keyed(spark, f"{out_dir}/table", ["symbol", "bar_start"], VWAP_SCHEMA)
+    table = KeyedTable(f"{out_dir}/table", ["symbol", "bar_start"], VWAP_SCHEMA)
+    _run(vwap_windows(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update", sink=table.write, trigger=trigger)
+    b = table.read(spark)
     return b.select("symbol", "bar_start", "volume", "notional",
                     F.when(F.col("volume") != 0, F.col("notional").cast("double") / F.col("volume").cast("double")).alias("vwap"),
                     "trades")
@@ -163,9 +165,9 @@ def stream_sliding_volume(spark: SparkSession, tables_dir: str, out_dir: str | N
                           trigger: dict | None = None) -> DataFrame:
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_sliding_volume")
-    _run(sliding_volume_steps(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update",
-         sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
-    return windows_from_steps(read_keyed(spark, f"{out_dir}/table", ["symbol", "step_start"], _STEP_SCHEMA))
+    table = KeyedTable(f"{out_dir}/table", ["symbol", "step_start"], _STEP_SCHEMA)
+    _run(sliding_volume_steps(table_stream(spark, tables_dir, "trade_ticks")), out_dir, "update", sink=table.write, trigger=trigger)
+    return windows_from_steps(table.read(spark))
 
 
 # --- de-duplicated trade table ----------------------------------------------------------
@@ -189,57 +191,44 @@ def stream_dedup_ticks(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 # --- per-symbol state in arrival order --------------------------------------------------
 
-ALERT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("symbol", T.StringType()),
-    T.StructField("received_at", T.TimestampType()), T.StructField("price", T.DecimalType(18, 8)),
-    T.StructField("prev_price", T.DecimalType(18, 8)), T.StructField("move", T.DoubleType()),
-])
-_LAST_PRICE_STATE = T.StructType([T.StructField("price", T.StringType())])
+ALERT_SCHEMA = ("seq bigint, symbol string, received_at timestamp, price decimal(18,8), "
+                "prev_price decimal(18,8), move double")
+_LAST_SCHEMA = "symbol string, price decimal(18,8)"
 
 
-def _alert_step(threshold: float):
-    def step(key, batches, state):
-        import decimal
+def _alert_writer(out_dir: str, threshold: float):
+    """Finds the alerts of each micro-batch, given the last price of every symbol in the
+    batches before it, which are kept as a keyed table."""
+    last = KeyedTable(f"{out_dir}/last", ["symbol"], _LAST_SCHEMA)
 
-        import pandas as pd
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("seq", "symbol", "received_at", "price").persist()
+        trades = with_previous(batch, ["symbol"], ["received_at", "seq"], ["price"], bucket_index(F.col("received_at"), "1h"))
+        if batch_id:
+            known = last.read(batch.sparkSession, before=batch_id).select("symbol", F.col("price").alias("_known"))
+            trades = trades.join(known, "symbol", "left").withColumn("prev_price", F.coalesce("prev_price", "_known"))
+        move = (F.col("price") - F.col("prev_price")).cast("double") / F.col("prev_price").cast("double")
+        alerts = trades.filter("prev_price > 0").select(
+            "seq", "symbol", "received_at", "price", "prev_price", move.alias("move")).filter(F.abs("move") > threshold)
+        alerts.write.mode("overwrite").parquet(f"{out_dir}/table/batch_id={batch_id}")
+        newest = F.max_by("price", ts_seq_key(F.col("received_at"), F.col("seq"))).alias("price")
+        last.write(batch.groupBy("symbol").agg(newest), batch_id)
+        batch.unpersist()
 
-        prev = decimal.Decimal(state.get[0]) if state.exists else None
-        rows = []
-        for pdf in batches:
-            rows.append(pdf)
-        pdf = pd.concat(rows, ignore_index=True).sort_values(["received_at", "seq"], kind="stable")
-        out = []
-        for seq, recv, price in zip(pdf["seq"], pdf["received_at"], pdf["price"]):
-            if prev is not None and prev > 0:
-                move = float(price - prev) / float(prev)
-                if abs(move) > threshold:
-                    out.append((int(seq), key[0], recv, price, prev, move))
-            prev = price
-        state.update((str(prev),))
-        yield pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
-    return step
-
-
-def price_alerts(ticks: DataFrame, threshold: float = 0.02, lateness: str = LATENESS) -> DataFrame:
-    """Alerts when a trade moves beyond ``threshold`` from the previous trade received
-    for its symbol. The last price per symbol is checkpointed state, so the alerts do
-    not depend on micro-batch boundaries; within a batch trades are taken in
-    (received_at, seq) order. A symbol's trades of one micro-batch meet in one task,
-    so bound batch sizes on busy feeds (``maxFilesPerTrigger`` or the bus source's
-    ``maxOffsetsPerTrigger``)."""
-    t = mkt.complete_trades(ticks).withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["seq"])
-    t = t.select("seq", "symbol", "received_at", "price")
-    return t.groupBy("symbol").applyInPandasWithState(
-        _alert_step(threshold), ALERT_SCHEMA, _LAST_PRICE_STATE, "append", "NoTimeout")
+    return write
 
 
 def stream_price_alerts(spark: SparkSession, tables_dir: str, threshold: float = 0.02, out_dir: str | None = None,
                         trigger: dict | None = None) -> DataFrame:
+    """Alerts when a trade moves beyond ``threshold`` from the previous trade received
+    for its symbol. Trades are taken batch by batch, and within a batch in order of
+    (received_at, seq); the alerts do not depend on where batches end as long as trades
+    arrive in that order. A busy symbol's trades are spread over tasks by the hour."""
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_price_alerts")
-    _run(price_alerts(table_stream(spark, tables_dir, "trade_ticks"), threshold), out_dir, "append",
-         trigger=trigger)
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/table")
+    trades = mkt.complete_trades(table_stream(spark, tables_dir, "trade_ticks")).withWatermark("received_at", LATENESS)
+    _run(trades.dropDuplicatesWithinWatermark(["seq"]), out_dir, "append", sink=_alert_writer(out_dir, threshold), trigger=trigger)
+    return spark.read.schema(f"{ALERT_SCHEMA}, batch_id long").parquet(f"{out_dir}/table").drop("batch_id")
 
 
 # --- bus feed ---------------------------------------------------------------------------
@@ -307,9 +296,9 @@ def stream_session_activity(spark: SparkSession, tables_dir: str, out_dir: str |
     into an earlier one is dropped when reading, as its start lies inside it."""
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_session_activity")
-    _run(session_activity(table_stream(spark, tables_dir, "feed_records")), out_dir, "update",
-         sink=keyed_batch_writer(f"{out_dir}/table"), trigger=trigger)
-    s = read_keyed(spark, f"{out_dir}/table", ["symbol", "session_start"], SESSION_SCHEMA)
+    table = KeyedTable(f"{out_dir}/table", ["symbol", "session_start"], SESSION_SCHEMA)
+    _run(session_activity(table_stream(spark, tables_dir, "feed_records")), out_dir, "update", sink=table.write, trigger=trigger)
+    s = table.read(spark)
     from pyspark.sql import Window
     w = Window.partitionBy("symbol").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.coalesce(F.max("session_end").over(w) > F.col("session_start"), F.lit(False))
@@ -365,7 +354,8 @@ def feed_bar_documents(records: DataFrame, lateness: str = LATENESS) -> DataFram
     r = r.filter(F.col("_t").isNotNull()).withWatermark("_t", lateness).dropDuplicatesWithinWatermark(["topic", "_h"])
     t = fd.feed_trades(r.drop("_t", "_h"), keep=("partition", "offset"))
     t = t.filter(F.col("ts").isNotNull() & F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("qty").isNotNull())
-    order = F.struct("ts", "offset", "entry_pos")
+    # Offset and position in one number: a message has far fewer than 2^20 entries.
+    order = ts_seq_key(F.col("ts"), F.col("offset") * (1 << 20) + F.col("entry_pos"))
     g = t.groupBy("symbol", F.window("ts", "1 hour").alias("w")).agg(
         F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", order).alias("close"), F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("trades"))
@@ -382,9 +372,9 @@ def fix_feed_metrics_stream_job(spark: SparkSession, tables_dir: str, out_dir: s
     changes nothing; the checkpoint lets a stopped job resume."""
     configure(spark)
     out_dir = out_dir or run_dir(spark, "fix_feed_metrics_stream_job")
-    _run(feed_bar_documents(table_stream(spark, tables_dir, "feed_records")), out_dir, "update",
-         sink=keyed_batch_writer(f"{out_dir}/documents"), trigger=trigger)
-    return read_keyed(spark, f"{out_dir}/documents", ["doc_id"], METRICS_SCHEMA)
+    table = KeyedTable(f"{out_dir}/documents", ["doc_id"], METRICS_SCHEMA)
+    _run(feed_bar_documents(table_stream(spark, tables_dir, "feed_records")), out_dir, "update", sink=table.write, trigger=trigger)
+    return table.read(spark)
 
 
 # --- response archive -------------------------------------------------------------------
@@ -393,12 +383,6 @@ CANDLE_SCHEMA = ("symbol string, bar_interval string, bar_start timestamp, open
                  "low decimal(18,8), close decimal(18,8), volume decimal(18,8), response_id bigint, fetched_at timestamp")
 
 
-def _candle_batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rsp.latest_candles(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
 def stream_kline_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         trigger: dict | None = None) -> DataFrame:
     """Candle table kept current as candle responses arrive: each batch stores its
@@ -407,9 +391,10 @@ def stream_kline_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     configure(spark)
     out_dir = out_dir or run_dir(spark, "stream_kline_upsert")
     candles = rsp.kline_ingest(table_stream(spark, tables_dir, "api_responses"))
-    _run(candles, out_dir, "append", sink=_candle_batch_writer(f"{out_dir}/table"), trigger=trigger)
-    return read_keyed(spark, f"{out_dir}/table", ["symbol", "bar_interval", "bar_start"], CANDLE_SCHEMA,
-                      order=["fetched_at", "response_id"])
+    table = KeyedTable(f"{out_dir}/table", ["symbol", "bar_interval", "bar_start"], CANDLE_SCHEMA,
+                       order=["fetched_at", "response_id"])
+    _run(candles, out_dir, "append", sink=lambda batch, n: table.write(rsp.latest_candles(batch), n), trigger=trigger)
+    return table.read(spark)
 
 
 OUTCOME_SCHEMA = "symbol string, bar_interval string, fetched_at timestamp, usable boolean"

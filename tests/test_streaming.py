@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 
 from fixtape.schemas import API_RESPONSES, TRADE_TICKS
 from fixtape.streaming import jobs
-from fixtape.streaming.sinks import keyed_batch_writer, read_keyed
+from fixtape.streaming.sinks import KeyedTable
 from fixtape.streaming.sources import log_file_stream
 
 
@@ -102,20 +102,20 @@ def test_kline_upsert_latest_fetch_wins_whatever_the_arrival(spark, scratch):
     assert [(r["response_id"], r["close"], r["volume"]) for r in got] == [(2, Decimal("1.5"), Decimal("10"))]
 
 
-def test_replaying_a_batch_changes_nothing(spark, scratch):
-    path = os.path.join(scratch, "docs")
-    write = keyed_batch_writer(path)
-    batch = spark.createDataFrame([("a", 1), ("b", 2)], "doc_id string, v int")
-    write(batch, 0)
-    write(spark.createDataFrame([("a", 3)], "doc_id string, v int"), 1)
-    write(spark.createDataFrame([("a", 3)], "doc_id string, v int"), 1)
-    got = sorted((r["doc_id"], r["v"]) for r in read_keyed(spark, path, ["doc_id"], "doc_id string, v int").collect())
-    assert got == [("a", 3), ("b", 2)]
+def test_replaying_a_batch_changes_nothing_before_and_after_a_merge(spark, scratch):
+    table = KeyedTable(os.path.join(scratch, "docs"), ["doc_id"], "doc_id string, v int", merge_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 4)], [("b", 5)]]
+    current = [{"a": 1, "b": 2}, {"a": 3, "b": 2}, {"a": 3, "b": 2, "c": 4}, {"a": 3, "b": 5, "c": 4}]
+    for n, rows in enumerate(batches):
+        for _ in range(2):
+            table.write(spark.createDataFrame(rows, table.schema), n)
+            assert {r["doc_id"]: r["v"] for r in table.read(spark).collect()} == current[n]
+    assert {r["v"] for r in table.read(spark, before=2).collect()} == {2, 3}
 
 
 def test_jobs_give_one_result_in_one_batch_and_in_several(spark, sf001, scratch):
     """Each table is read whole, and cut by arrival time into three files that land in turn."""
-    cases = {"trade_ticks": ("stream_latest_price", "stream_sliding_volume", "stream_dedup_ticks"),
+    cases = {"trade_ticks": ("stream_latest_price", "stream_sliding_volume", "stream_dedup_ticks", "stream_price_alerts"),
              "book_events": ("stream_book_state",), "fix_lines": ("stream_log_search",),
              "feed_records": ("stream_feed_ticks", "stream_session_activity", "fix_feed_archive_stream_job"),
              "api_responses": ("stream_kline_freshness", "stream_kline_upsert")}
