@@ -28,16 +28,39 @@ from fixtape.llm.text import let
 
 ROUNDS = 8
 
+#: Characters of a bank account number after the country and its two check digits.
+IBAN_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH CR HR LI LV",
+    18: "BG BH DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV LY MZ PT ST", 22: "DZ IR IS TR", 23: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 25: "BR EG PS QA UA", 26: "JO KW MU YE",
+    27: "MT SC", 28: "LC", 29: "RU"}
+#: A number of a known country ends after its length, whatever follows it.
+IBAN = "|".join(rf"(?:{c.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") + r"\b"
+                for n, c in IBAN_LENGTHS.items())
+CALLING_CODE = r"(?:\+|\b00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)[ .-]?(?:\(0\) ?)?"
+#: Groupings of telephone numbers: North America; France (pairs); Spain (3-3-3, 3-2-2-2
+#: or 2-3-2-2); an area code with a number of free length, as in Germany and Britain; and
+#: international numbers in one run. A Spanish number in one run without calling code
+#: looks like any other number of nine digits and stays.
+PHONES = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    rf"(?:{CALLING_CODE}|0)[1-9](?<pair>[ .-]?)\d\d(?:\k<pair>\d\d){{3}}",
+    rf"(?:{CALLING_CODE})?[6-9]\d(?:\d(?<three>[ -])\d{{3}}\k<three>\d{{3}}|\d?(?<two>[ .-])\d{{2,3}}\k<two>\d\d\k<two>\d\d)",
+    rf"(?:{CALLING_CODE}\(?|\(?0)[1-9]\d{{1,4}}(?:\) ?| ?[/-] ?| )(?:\d{{2,4}}(?: \d{{2,4}}){{1,3}}|\d{{4,9}}(?:-\d{{1,5}})?)",
+    r"\+[1-9]\d{7,14}",
+)
+
 #: Formats in order of precedence. Look-arounds keep a match from starting or ending
 #: inside a longer number; possessive quantifiers keep long runs linear.
 FORMATS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "iban": rf"\b(?:{IBAN}|[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?\b)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![/-]?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "card": r"(?<!\d)(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{13,19})(?!\d)",
+    "phone": "(?<![\\d+])(?:" + "|".join(rf"(?:{p})(?!\d)" for p in PHONES) + ")",
+    "card": r"(?<!\d)(?:\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{6}\k<gap>\d{5})|\d{13,19})(?!\d)",
 }
 ANY_FORMAT = "|".join(f"(?:{p})" for p in FORMATS.values())
 
@@ -170,7 +193,7 @@ def pseudonym(value: Column, key: str) -> Column:
                 c, _permuted_codes(c, f"{key}/mail"))), F.lit("@"), domain))
             .when(is_a("iban"), _iban(value, key)).when(is_a("ip"), _ip(value, key))
             .when(is_a("date"), _date(value, key)).when(is_a("ssn"), _digits_only(value, key, "ssn"))
-            .when(is_a("phone"), _digits_only(value, key, "phone", r"(?:\+\d{1,3}[ .-]?)?"))
+            .when(is_a("phone"), _digits_only(value, key, "phone", rf"{CALLING_CODE}|\(?0|"))
             .otherwise(_card(value, key)))
 
 

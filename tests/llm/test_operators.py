@@ -68,6 +68,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert new[4].endswith("not 999.2.3.4") and "10.2.3.4" not in new[4]
 
 
+def test_numbers_of_every_grouping_are_replaced_whole(spark):
+    # Numbers made up for this test, each with the text that follows it.
+    cases = [("ES91 2100 0418 4502 0005 1332", " 12 mayo"), ("ES9121000418450200051332", " EUR"),
+             ("BE68 5390 0754 7034", " BIC"), ("+33 6 12 34 56 78", ""), ("06 12 34 56 78", " ou"), ("+49 30 901820", "."),
+             ("030 901820", ""), ("0171 123 4567", ""), ("+34 912 345 678", ""), ("612 34 56 78", ""), ("91 234 56 78", ""),
+             ("020 7946 0958", ""), ("+33612345678", ""), ("+1 555-123-4567", ""), ("3782 822463 10005", "")]
+    rows = pseudonymise(_docs(spark, [f"x: {value}{after}" for value, after in cases]), "key").orderBy("doc_id").collect()
+    for (value, after), row in zip(cases, rows):
+        new = row["text"].removeprefix("x: ").removesuffix(after)
+        assert row["n_replaced"] == 1 and new != value and row["text"].endswith(after)
+        assert re.sub(r"[A-Z0-9]", "0", new) == re.sub(r"[A-Z0-9]", "0", value)
+
+
+def test_plain_numbers_and_dates_are_no_telephone_numbers(spark):
+    texts = ["from 1 200 000 to 12 345 678", "1914-1918 and 2020 2021", "+20 000 000 and 3.14159 26535", "10:30 0.25 0 100 200"]
+    assert [r["text"] for r in pseudonymise(_docs(spark, texts), "key").orderBy("doc_id").collect()] == texts
+
+
 def test_fuzzy_lines_leave_one_of_each_group(spark):
     rng = random.Random(5)
     line, other = _sentence(rng, 60), _sentence(rng, 60)
