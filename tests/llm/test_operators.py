@@ -86,6 +86,11 @@ def test_plain_numbers_and_dates_are_no_telephone_numbers(spark):
     assert [r["text"] for r in pseudonymise(_docs(spark, texts), "key").orderBy("doc_id").collect()] == texts
 
 
+def test_short_lines_are_dropped_only_as_exact_copies(spark):
+    rows = drop_repeated_lines(_docs(spark, ["Read more\n\nRead mare", "Read more\n\n今日は雨です。", "今日は雨です。"])).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == ["Read more\n\nRead mare", "\n今日は雨です。", ""]
+
+
 def test_fuzzy_lines_leave_one_of_each_group(spark):
     rng = random.Random(5)
     line, other = _sentence(rng, 60), _sentence(rng, 60)
@@ -93,7 +98,7 @@ def test_fuzzy_lines_leave_one_of_each_group(spark):
     near[30] = "changed"
     docs = _docs(spark, [f"{line}\n{other}", " ".join(near), line, f"{_sentence(rng, 60)}\nshort\nshort"])
     kept = {r["doc_id"]: r for r in drop_repeated_lines(docs).collect()}
-    assert [kept[i]["n_dropped_lines"] for i in range(4)] == [0, 1, 1, 0]
+    assert [kept[i]["n_dropped_lines"] for i in range(4)] == [0, 1, 1, 1]
     assert kept[0]["text"] == f"{line}\n{other}" and kept[1]["text"] == ""
 
 
