@@ -86,6 +86,13 @@ def test_plain_numbers_and_dates_are_no_telephone_numbers(spark):
     assert [r["text"] for r in pseudonymise(_docs(spark, texts), "key").orderBy("doc_id").collect()] == texts
 
 
+def test_lines_with_a_changed_letter_are_near_copies(spark):
+    rng = random.Random(17)
+    lines = [_sentence(rng, 16) for _ in range(30)]
+    docs = _docs(spark, lines + [f"{x[:40]}#{x[41:]}" for x in lines])
+    assert drop_repeated_lines(docs).agg(F.sum("n_dropped_lines")).first()[0] == 30
+
+
 def test_short_lines_are_dropped_only_as_exact_copies(spark):
     rows = drop_repeated_lines(_docs(spark, ["Read more\n\nRead mare", "Read more\n\n今日は雨です。", "今日は雨です。"])).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == ["Read more\n\nRead mare", "\n今日は雨です。", ""]
