@@ -93,6 +93,16 @@ def test_lines_with_a_changed_letter_are_near_copies(spark):
     assert drop_repeated_lines(docs).agg(F.sum("n_dropped_lines")).first()[0] == 30
 
 
+def test_near_copies_are_found_among_many_lines_of_one_template(spark):
+    rng = random.Random(19)
+    template, lines = _sentence(rng, 60), []
+    for _ in range(200):
+        own = f"{template} {''.join(rng.choices('abcdefghijklmnop', k=110))}"
+        lines += [own, f"{own} x", f"{own} y"]
+    docs = _docs(spark, rng.sample(lines, len(lines)))
+    assert drop_repeated_lines(docs).agg(F.sum("n_dropped_lines")).first()[0] == 400
+
+
 def test_short_lines_are_dropped_only_as_exact_copies(spark):
     rows = drop_repeated_lines(_docs(spark, ["Read more\n\nRead mare", "Read more\n\n今日は雨です。", "今日は雨です。"])).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == ["Read more\n\nRead mare", "\n今日は雨です。", ""]
