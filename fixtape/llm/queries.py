@@ -12,9 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixtape.llm import token_files
+from fixtape.llm import conversation_trie, token_files
 from fixtape.llm.decontamination import benchmark_overlaps
 from fixtape.llm.language_id import identify_language
+from fixtape.llm.lexical_search import ranked_search
 from fixtape.llm.line_dedup import repeated_lines
 from fixtape.llm.packing import pack_documents
 from fixtape.llm.pseudonyms import pseudonymise
@@ -23,7 +24,8 @@ from fixtape.llm.quality_rules import apply_quality_rules
 from fixtape.llm.simhash import simhash_groups
 from fixtape.llm.text import documents, fold
 from fixtape.llm.toxicity import score_toxicity
-from fixtape.session import run_dir, table_path
+from fixtape.llm.vector_search import nearest_vectors
+from fixtape.session import configure, run_dir, table_path
 
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +98,21 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return pack_documents(documents(spark, tables_dir))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their words."""
+    return ranked_search(documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")), k=10)
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all."""
+    vectors = configure(spark).read.parquet(table_path(tables_dir, "embeddings"))
+    return nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def shared_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of all conversations, rebuilt so that neighbours start alike: what each
+    shared beginning saves and which conversations end there."""
+    turns = conversation_trie.number_turns(configure(spark).read.parquet(table_path(tables_dir, "conversations")))
+    return conversation_trie.prefix_trie(*conversation_trie.share_heads(turns))
