@@ -17,7 +17,7 @@ PRICE = T.DecimalType(18, 8)
 # Whole-text forms accepted for integers, decimals and FIX UTC timestamps.
 INTEGER_FORM = r"\A[+-]?[0-9]+\z"
 DECIMAL_FORM = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
-FIX_TIME_FORM = r"\A[0-9]{8}-[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+FIX_TIME_FORM = r"\A[0-9]{8}-[0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,6})?\z"
 
 
 def digest(value: Column) -> Column:
@@ -40,7 +40,7 @@ def fix_time(text: Column) -> Column:
 
     The date and time parts are handed to ``try_make_timestamp`` with an explicit UTC
     zone, so the result does not depend on the session time zone. Impossible dates
-    and times give null.
+    and times give null, and so does a leap second (60).
     """
     seconds = F.substring(text, 16, 9).try_cast(T.DecimalType(8, 6))
     parts = [F.substring(text, start, length).cast("int")

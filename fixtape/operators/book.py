@@ -130,3 +130,30 @@ def market_order_cost(book: DataFrame, notional: float = 10_000) -> DataFrame:
     return g.select("symbol", F.when(ask, "buy").otherwise("sell").alias("side"),
                     F.when(ask, F.col("_lowest")).otherwise(F.col("_highest")).alias("best_price"),
                     "levels", "filled", "qty", (F.col("filled") / F.col("qty")).alias("avg_price"), "complete")
+
+
+def level_intervals(updates: DataFrame) -> DataFrame:
+    """Live sizes of every level with the time from which, and up to which, they hold:
+    symbol, side, price, qty, ``since`` and ``until`` (null for the current size)."""
+    u = valid_updates(updates).select("symbol", "side", "price", "qty", "ts", "seq")
+    later = Window.partitionBy("symbol", "side", "price").orderBy("ts", "seq")
+    return u.withColumn("until", F.lead("ts").over(later)).filter("qty > 0").withColumnRenamed("ts", "since").drop("seq")
+
+
+def books_at(updates: DataFrame, moments: DataFrame) -> DataFrame:
+    """Best levels of many books at once: for every row of ``moments(id, symbol, at, depth)``
+    the ``depth`` best levels per side that were live ``at`` that time (id, side, price, qty).
+
+    Moments are gathered per symbol and day, and a level meets those of the days on which
+    it was live, so a busy symbol spreads over its days and no pair outside them is made."""
+    day = lambda t: F.unix_date(t.cast("date"))
+    days = moments.filter("symbol is not null").groupBy("symbol", day(F.col("at")).alias("day")).agg(
+        F.collect_list(F.struct("id", "at", "depth")).alias("wanted"))
+    last = moments.agg(F.max(day(F.col("at"))).alias("last_day"))
+    live = level_intervals(updates).join(F.broadcast(last)).filter(day(F.col("since")) <= F.col("last_day"))
+    by_day = live.withColumn("day", F.explode(F.sequence(day(F.col("since")), F.least(day(F.col("until")), "last_day"))))
+    hits = F.filter("wanted", lambda w: (w["at"] >= F.col("since")) & (F.col("until").isNull() | (w["at"] < F.col("until"))))
+    met = by_day.join(days, ["symbol", "day"]).select("side", "price", "qty", F.inline(hits))
+    best_first = F.when(F.col("side") == "bid", -F.col("price")).otherwise(F.col("price"))
+    place = F.row_number().over(Window.partitionBy("id", "side").orderBy(best_first))
+    return met.withColumn("_place", place).filter(F.col("_place") <= F.col("depth")).select("id", "side", "price", "qty")

@@ -18,7 +18,7 @@ from fixtape.functions import fix
 from fixtape.functions.buckets import bucket_index, bucket_start
 from fixtape.functions.values import digest, fix_time, to_bigint, to_decimal
 from fixtape.operators.quantiles import nearest_rank
-from fixtape.operators.sequence import with_previous
+from fixtape.operators.sequence import with_previous, with_running_max
 
 
 def _keep(lines: DataFrame, exclude: Iterable[str] = ("value",)) -> list[str]:
@@ -247,11 +247,12 @@ def sequence_gaps(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
     p = p.groupBy("file", "_h", "seq_num").agg(F.min("line_id").alias("line_id")).drop("_h")
     p = with_previous(p, ["file"], ["line_id"], ["seq_num"], F.floor(F.col("line_id") / chunk_lines))
     prev, cur = F.col("prev_seq_num"), F.col("seq_num")
-    kind = (F.when(cur > prev + 1, "gap").when((cur == 1) & (prev >= 1), "reset")
+    missing = cur.cast("decimal(20,0)") - prev - 1  # both can be at the ends of their type
+    kind = (F.when(missing > 0, "gap").when((cur == 1) & (prev >= 1), "reset")
             .when((cur > 1) & (cur <= prev), "repeat_or_back"))
     return (p.filter(prev.isNotNull()).withColumn("kind", kind).filter(F.col("kind").isNotNull())
             .select("file", "line_id", prev.alias("prev_seq"), "seq_num", "kind",
-                    F.when(F.col("kind") == "gap", cur - prev - 1).otherwise(F.lit(0)).cast("long").alias("missing")))
+                    F.when(F.col("kind") == "gap", missing).otherwise(F.lit(0)).try_cast("long").alias("missing")))
 
 
 def resend_duplicates(lines: DataFrame) -> DataFrame:
@@ -293,6 +294,71 @@ def reject_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+#: A message up to the SOH before its last checksum field: head (with the body length), its
+#: text and body; then the checksum.
+_FRAME = r"(?s)\A(8=FIX[^\x01]*\x019=([0-9]+)\x01((?:.*\x01)?))10=([0-9]+)(?!.*\x0110=)(?:\x01.*)?\z"
+
+
+def message_integrity(lines: DataFrame) -> DataFrame:
+    """Stated and counted body length and checksum of every line that holds a message.
+
+    A message starts at the line's first ``8=FIX``. ``status`` is ``incomplete`` when its
+    second field states no length or its last field 10 no checksum, else ``bad_length``,
+    ``bad_checksum`` or ``ok``. Bytes are summed as the characters of the text read as
+    Latin-1, which has one for each byte."""
+    start = F.instr("value", "8=FIX")
+    m = parse_once(lines.filter(start > 0), F.col("line_id"), F.substring(F.col("value"), start, F.length("value")).alias("_m"))
+    part = lambda k: F.regexp_extract("_m", _FRAME, k)
+    read = parse_once(m, F.col("line_id"), to_bigint(part(2)).alias("_l"), to_bigint(part(4)).alias("_c"),
+                      F.octet_length(part(3)).cast("long").alias("_body"), F.decode(F.encode(part(1), "UTF-8"), "ISO-8859-1").alias("_bytes"))
+    total = F.aggregate(F.transform(F.split("_bytes", ""), F.ascii), F.lit(0).cast("long"), lambda n, x: n + x)
+    whole = F.col("_l").isNotNull() & F.col("_c").isNotNull()
+    counted = parse_once(read, F.col("line_id"), *(F.when(whole, value).alias(name) for name, value in (
+        ("stated_length", F.col("_l")), ("body_length", F.col("_body")), ("stated_checksum", F.col("_c")), ("checksum", total % 256))))
+    return counted.withColumn("status", F.when(F.col("stated_length").isNull(), "incomplete")
+                              .when(F.col("stated_length") != F.col("body_length"), "bad_length")
+                              .when(F.col("stated_checksum") != F.col("checksum"), "bad_checksum").otherwise("ok"))
+
+
+def gap_fill_requests(entries: DataFrame, chunk_entries: int = LINE_CHUNK) -> DataFrame:
+    """Resend requests (35=2) and sequence resets (35=4) with the gaps they answer.
+
+    A run of inbound numbers starts with a session's first one and with every logon that
+    sets them back to 1. In a run, a number above the expected one opens a gap, named by its
+    entry. An outbound request or inbound reset answers the earlier gaps of its run that
+    share a number with its range; others, and unreadable ranges, give one row without a gap.
+    A request up to 0 has no end. Runs and expected numbers are running maxima over chunks of
+    a session (see :mod:`fixtape.operators.sequence`)."""
+    keep = ["session", "entry_id", "direction"]
+    number = lambda tag: header_value(F.col("_m"), tag, "bigint")
+    p = parsed(entries, keep).select(*keep, _map().alias("_m"))
+    p = parse_once(p, *(F.col(c) for c in keep), header_value(F.col("_m"), fix.MSG_TYPE).alias("type"), number(fix.SEQ_NUM).alias("seq"),
+                   number("7").alias("first"), number("16").alias("last"), number("36").alias("new_seq"),
+                   header_value(F.col("_m"), fix.POSS_DUP, "flag").alias("resent"))
+    counted = (F.col("direction") == "in") & F.col("seq").isNotNull()
+    starts = counted & (F.col("type") == "A") & (F.col("seq") == 1) & ~F.coalesce("resent", F.lit(False))
+    chunk = F.floor(F.col("entry_id") / chunk_entries)
+    # The rows before a session's first restart are the run of the least number.
+    runs = with_running_max(p.withColumn("_start", F.when(starts, F.col("entry_id"))), ["session"], "entry_id", "_start", "run", chunk)
+    runs = runs.fillna(-(1 << 63), ["run"])
+    following = F.greatest(F.col("seq").cast("decimal(20,0)") + 1, F.when(F.col("type") == "4", F.col("new_seq")).cast("decimal(20,0)"))
+    inbound = with_running_max(runs.filter(counted).withColumn("_next", following), ["session", "run"], "entry_id", "_next", "expected", chunk, -1)
+    gaps = inbound.filter(F.col("seq") > F.col("expected")).select(
+        "session", "run", F.col("entry_id").alias("gap_id"), F.col("expected").cast("long").alias("gap_begin"), (F.col("seq") - 1).alias("gap_end"))
+    is_request = F.col("type") == "2"
+    answers = runs.filter(F.col("type").isin("2", "4")).select(
+        "session", "run", "entry_id", F.when(is_request, "request").otherwise("reset").alias("kind"),
+        F.when(is_request, F.col("first")).otherwise(F.col("seq")).alias("begin_seq"),
+        F.when(is_request, F.col("last")).otherwise(F.try_subtract("new_seq", F.lit(1))).alias("end_seq"),
+        (F.col("direction") == F.when(is_request, "out").otherwise("in")).alias("asks"))
+    a, g = answers.alias("a"), gaps.alias("g")
+    open_end = (F.col("a.kind") == "request") & (F.col("a.end_seq") == 0)
+    meets = (F.col("a.session") == F.col("g.session")) & (F.col("a.run") == F.col("g.run")) & F.col("a.asks") & (
+        F.col("g.gap_id") < F.col("a.entry_id")) & (F.col("a.begin_seq") <= F.col("g.gap_end")) & (
+        open_end | (F.col("a.end_seq") >= F.col("g.gap_begin"))) & (open_end | (F.col("a.begin_seq") <= F.col("a.end_seq")))
+    return a.join(g, meets, "left").select("a.entry_id", "gap_id", "a.session", "kind", "begin_seq", "end_seq", "gap_begin", "gap_end")
+
+
 def gateway_latency(entries: DataFrame) -> DataFrame:
     """Time from a message's sending time to its receipt, per session and UTC hour.
 

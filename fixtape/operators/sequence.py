@@ -16,6 +16,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str, chunk: Column,
+                     upto: int = 0) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the rows of the same ``keys`` up to ``upto``
+    rows after the current one in ``order`` (-1: without it). ``keys`` are not null;
+    ``chunk`` is as for :func:`with_previous`."""
+    df = df.withColumn("_chunk", chunk)
+    inner = F.max(value).over(Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, upto))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = df.groupBy(*keys, "_chunk").agg(F.max(value).alias("_max")).select(*keys, "_chunk", F.max("_max").over(earlier).alias("_before"))
+    return df.withColumn("_inner", inner).join(before, [*keys, "_chunk"]).withColumn(
+        name, F.greatest("_inner", "_before")).drop("_chunk", "_inner", "_before")
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
                   chunk: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + v`` for each ``v`` in ``values``: its value on the previous row of

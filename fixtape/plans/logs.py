@@ -105,6 +105,16 @@ def fix_gateway_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.gateway_latency(read_table(configure(spark), tables_dir, "session_log"))
 
 
+def fix_message_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stated against counted body length and checksum of every message in the log."""
+    return logs.message_integrity(_lines(spark, tables_dir))
+
+
+def fix_gap_fill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which lost messages were asked for again or skipped (table ``session_log``)."""
+    return logs.gap_fill_requests(read_table(configure(spark), tables_dir, "session_log"))
+
+
 def fix_log_book_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bid and ask entries of incremental refreshes as book updates."""
     return logs.log_book_updates(_lines(spark, tables_dir))

@@ -147,6 +147,29 @@ def depth_snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rsp.depth_summary(_responses(spark, tables_dir))
 
 
+def depth_book_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived order book beside the one rebuilt from updates at its fetch time:
+    per response and side, how many levels each has and how many of them agree."""
+    responses = _responses(spark, tables_dir)
+    fetched = rsp.depth_books(responses).select("response_id", "symbol", "fetched_at")
+    listed = rsp.depth_ingest(responses).filter("price is not null and qty is not null").groupBy("response_id", "side", "price").agg(
+        F.min_by("qty", "level").alias("listed"))
+    depth = responses.select("response_id", F.coalesce("request_limit", F.lit(100)).alias("depth"))
+    moments = fetched.join(depth, "response_id").select(
+        F.col("response_id").alias("id"), "symbol", F.col("fetched_at").alias("at"), "depth")
+    rebuilt = book_ops.books_at(read_table(spark, tables_dir, "book_events"), moments)
+    none = F.lit(None).cast("decimal(18,8)")
+    levels = listed.withColumn("rebuilt", none).unionByName(rebuilt.select(
+        F.col("id").alias("response_id"), "side", "price", none.alias("listed"), F.col("qty").alias("rebuilt")))
+    both = levels.groupBy("response_id", "side", "price").agg(F.max("listed").alias("s"), F.max("rebuilt").alias("b"))
+    counts = {"snapshot_levels": "s is not null", "book_levels": "b is not null", "same_qty": "s = b", "other_qty": "s <> b",
+              "only_snapshot": "s is not null and b is null", "only_book": "s is null and b is not null"}
+    found = both.groupBy("response_id", "side").agg(*(F.count_if(F.expr(test)).alias(name) for name, test in counts.items()))
+    sides = fetched.withColumn("side", F.explode(F.array(F.lit("bid"), F.lit("ask"))))
+    return sides.join(found, ["response_id", "side"], "left").fillna(0, list(counts)).select(
+        "response_id", "side", "symbol", "fetched_at", *counts)
+
+
 def depth_crossed_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots and current books whose best bid is at or above the best ask."""
     snap = rsp.depth_summary(_responses(spark, tables_dir))

@@ -377,6 +377,51 @@ def fix_feed_metrics_stream_job(spark: SparkSession, tables_dir: str, out_dir: s
     return table.read(spark)
 
 
+LEVEL_SCHEMA = ("symbol string, side string, price decimal(18,8), qty decimal(18,8), ts timestamp, partition int, "
+                "offset bigint, entry_pos int")
+BOOK_DOCUMENT_SCHEMA = ("symbol string, bids array<struct<price:decimal(18,8),qty:decimal(18,8)>>, "
+                        "asks array<struct<price:decimal(18,8),qty:decimal(18,8)>>, updated_at timestamp")
+
+
+def book_documents(levels: DataFrame, limit: int = 100) -> DataFrame:
+    """One document per symbol from the last update of every level, removals included:
+    its ``limit`` best live bids and asks, best first, and the time of its last update."""
+    best = bk.book_depth(levels.filter("qty > 0"), limit)
+    side = lambda name: F.transform(F.array_sort(F.collect_list(F.when(F.col("side") == name, F.struct("level", "price", "qty")))),
+                                    lambda x: F.struct(x["price"].alias("price"), x["qty"].alias("qty")))
+    books = best.groupBy("symbol").agg(side("bid").alias("bids"), side("ask").alias("asks"))
+    empty = F.array().cast("array<struct<price:decimal(18,8),qty:decimal(18,8)>>")
+    return levels.groupBy("symbol").agg(F.max("ts").alias("updated_at")).join(books, "symbol", "left").select(
+        "symbol", F.coalesce("bids", empty).alias("bids"), F.coalesce("asks", empty).alias("asks"), "updated_at")
+
+
+def feed_book_documents_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, trigger: dict | None = None,
+                                   store=None, limit: int = 100) -> DataFrame:
+    """Keep one order-book document per symbol current from the live feed.
+
+    Of several entries for a level the one with the greatest (sending time, partition,
+    offset, place in the message) decides, so neither the order of arrival nor the batches
+    matter. Each micro-batch updates the stored levels and then writes the documents of the
+    symbols it touched to ``store``: a :class:`KeyedTable` of files by default, a
+    :class:`ConnectorStore` for a document database, or any object with their ``write`` and
+    ``read``. Writing a batch again gives the same levels and documents."""
+    configure(spark)
+    out_dir = out_dir or run_dir(spark, "feed_book_documents_stream_job")
+    place = ["ts", "partition", "offset", "entry_pos"]
+    levels = KeyedTable(f"{out_dir}/levels", ["symbol", "side", "price"], LEVEL_SCHEMA, order=place)
+    store = store or KeyedTable(f"{out_dir}/documents", ["symbol"], BOOK_DOCUMENT_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        levels.write(batch.groupBy("symbol", "side", "price").agg(F.max_by(F.struct("qty", *place), F.struct(*place)).alias("l")).select(
+            "symbol", "side", "price", "l.*"), batch_id)
+        stored = levels.read(batch.sparkSession)
+        touched = batch.sparkSession.read.schema(LEVEL_SCHEMA).parquet(f"{out_dir}/levels/merged=*/batch_id={batch_id}").select("symbol").distinct()
+        store.write(book_documents(stored.join(touched, "symbol", "left_semi"), limit), batch_id)
+
+    _run(fd.feed_book_levels(table_stream(spark, tables_dir, "feed_records")), out_dir, "append", sink=write, trigger=trigger)
+    return store.read(spark)
+
+
 # --- response archive -------------------------------------------------------------------
 
 CANDLE_SCHEMA = ("symbol string, bar_interval string, bar_start timestamp, open decimal(18,8), high decimal(18,8), "

@@ -19,6 +19,26 @@ from pyspark.sql import functions as F
 PLACE = "merged int, batch_id long"
 
 
+@dataclass(frozen=True)
+class ConnectorStore:
+    """A store that a Spark connector writes to, such as a document database.
+
+    ``fmt`` and ``options`` are the connector's own and name the key by which it replaces
+    documents, so that writing a batch again changes nothing.
+    """
+
+    fmt: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    mode: str = "append"
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert a micro-batch; made for ``foreachBatch``."""
+        batch.write.format(self.fmt).options(**self.options).mode(self.mode).save()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format(self.fmt).options(**self.options).load()
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, updated by micro-batches.
