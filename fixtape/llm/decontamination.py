@@ -14,8 +14,11 @@ substitution breaks the masks that look at it and not those that skip it.
 All steps are Spark expressions and joins. The hashes of the items are broadcast only if
 they are few; otherwise the join shuffles.
 
-Defined results for odd rows: null and empty texts and items match nothing, nor do texts
-and items with fewer words than the shortest mask; equal items are all reported; rows
+Items of fewer than 8 words have masks of their own length: all their words or, from 5 words
+on, all but any one, which is what ``min_equal`` then allows. In texts that are mostly of
+characters of three bytes, as in Chinese or Japanese, each character is a word.
+
+Defined results for odd rows: null and empty texts and items match nothing; equal items are all reported; rows
 with the same document id are searched one by one and reported once; rows with a null id
 are not reported; other columns of the inputs are ignored.
 """
@@ -33,13 +36,24 @@ from fixtape.session import shared_dir
 MASKS = ("111011", "1101011", "10110101", "11000111")
 
 
+#: Items with fewer words are searched by masks of their length.
+SHORT = 8
+
+
+def short_masks(n: int) -> tuple[str, ...]:
+    """Masks for items of exactly ``n`` words."""
+    return ("1" * n,) if n < 5 else tuple("1" * k + "0" + "1" * (n - k - 1) for k in range(n))
+
+
 def _tokens(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    text = F.coalesce(text, F.lit(""))
+    spaced = F.when(F.octet_length(text) > 2 * F.length(text), F.regexp_replace(text, r"(\p{L})", "$1 ")).otherwise(text)
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
 
 def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """(id, pos, seed) for every mask at every position of ``rows(id, tokens)``."""
-    span = max(map(len, masks))
+    span = max(map(len, masks), default=1)
     shifted = F.arrays_zip(*(F.slice("tokens", k + 1, F.size("tokens")).alias(f"t{k}") for k in range(span)))
     hashes = F.array(*(F.when(F.col(f"t{len(m) - 1}").isNotNull(), F.xxhash64(
         F.lit(m), *(F.col(f"t{k}") for k in range(len(m)) if m[k] == "1"))) for m in masks))
@@ -56,8 +70,14 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, masks: tuple[str, ...]
     shared_dir(docs.sparkSession)
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = items.select(F.col(item_id_col).alias("id"), _tokens(F.col(item_text_col)).alias("tokens")).distinct()
-    seeds = _seeds(known, masks).select("seed", F.col("id").alias("item"), F.col("pos").alias("item_pos")).checkpoint()
-    hits = (_seeds(texts.select("id", _tokens(F.col("text")).alias("tokens")), masks)
+    n_words = F.size("tokens")
+    lengths = sorted(r["n"] for r in known.filter((n_words > 0) & (n_words < SHORT)).select(n_words.alias("n")).distinct().collect())
+    seeds = _seeds(known.filter(n_words >= SHORT), masks)
+    for n in lengths:
+        seeds = seeds.union(_seeds(known.filter(n_words == n), short_masks(n)))
+    seeds = seeds.select("seed", F.col("id").alias("item"), F.col("pos").alias("item_pos")).checkpoint()
+    used = (*masks, *(m for n in lengths for m in short_masks(n)))
+    hits = (_seeds(texts.select("id", _tokens(F.col("text")).alias("tokens")), used)
             .join(broadcast_if_small(seeds), "seed")
             .select("id", "item", (F.col("pos") - F.col("item_pos")).alias("shift")).distinct()
             .groupBy("id").agg(F.collect_set(F.struct("item", "shift")).alias("hits")).checkpoint())

@@ -20,21 +20,35 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fixtape.llm.text import parts
+
 PLACES = 1 << 13
 BATCH = 128
-CHUNK = 1 << 22
 #: Odd multipliers that spread the characters of a sequence over 32 bits.
 SPREAD = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 #: Every letter in lower case; all other characters count as one blank.
-LETTER = np.array([ord(chr(c).lower()[0]) if chr(c).isalpha() else 32 for c in range(1 << 16)], np.uint32)
+def _letter(code: int) -> int:
+    return ord(chr(code).lower()[0]) if chr(code).isalpha() else 32
+
+
+LETTER = np.array([_letter(c) for c in range(1 << 16)], np.uint32)
+
+
+def letters_of(text: str) -> np.ndarray:
+    """The text's characters as numbers; those above U+FFFF are looked up one by one."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    found = LETTER[codes & 0xFFFF]
+    high = codes > 0xFFFF
+    found[high] = [_letter(c) for c in codes[high].tolist()]
+    return found
 
 
 def presence(text: str | None) -> np.ndarray:
     """Which places the text's character sequences take; none for a text without letters."""
     found = np.zeros(PLACES, bool)
     text, letters = text or "", False
-    for at in range(0, len(text), CHUNK):
-        codes = LETTER[np.frombuffer(text[at:at + CHUNK].encode("utf-32-le", "surrogatepass"), "<u4") & 0xFFFF]
+    for part in parts(text):
+        codes = letters_of(part)
         letters |= bool((codes != 32).any())
         codes = codes[np.r_[True, (codes[1:] != 32) | (codes[:-1] != 32)]]
         for n in (1, 2, 3):

@@ -8,6 +8,7 @@ rest (column ``held_out``).
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,12 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced. The key
-    comes from the setting ``fixtape.pseudonym.key``; keep it secret in production."""
-    return pseudonymise(documents(spark, tables_dir), spark.conf.get("fixtape.pseudonym.key", "public test key"))
+    """Every document with its personal numbers, dates and addresses replaced. The secret key
+    comes from the setting ``fixtape.pseudonym.key``. Without one a random key is drawn, which
+    links equal values in this session only."""
+    if not spark.conf.get("fixtape.pseudonym.key", ""):
+        spark.conf.set("fixtape.pseudonym.key", secrets.token_hex(32))
+    return pseudonymise(documents(spark, tables_dir), spark.conf.get("fixtape.pseudonym.key"))
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,6 +130,25 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
     assert {(r["doc_id"], r["item_id"], r["start"], r["n_equal"]) for r in found} == {(0, 0, 40, 30), (1, 2, 0, 28), (3, 3, 0, 15)}
 
 
+def test_short_benchmark_items_are_found(spark):
+    items = ["What is two plus two?", "Name one prime", "日本の首都はどこですか", "one two three four five six seven", "Paris", "never seen here at all"]
+    texts = ["so: what is two plus two? four", "name one prime now", "質問、日本の首都はどこですか。答え", "one two three FIVE five six seven", "in paris today", "what is it",
+             "one two three four six", "what is two plus three"]
+    found = benchmark_overlaps(_docs(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (7, 0)}
+
+
+def test_only_letters_tell_a_language():
+    from fixtape.llm.language_id import presence
+
+    assert presence("𠀀").any() and not presence("🤔 12 %").any() and not presence(None).any()
+
+
+def test_a_card_behind_a_short_code_is_replaced(spark):
+    # A test number of no real card.
+    assert "4111" not in pseudonymise(_docs(spark, ["AB12 4111 1111 1111 1111"]), "key").first()["text"]
+
+
 def test_components_equal_union_find(spark):
     rng = random.Random(11)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(400, 460)]
