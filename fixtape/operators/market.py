@@ -9,13 +9,15 @@ its shuffle, so a symbol holding a large share of trades still spreads over task
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixtape.functions.buckets import bucket_index, bucket_start, index_start, interval_micros
 from fixtape.functions.ordering import key_seq, key_ts, ts_seq_key
 from fixtape.operators.quantiles import nearest_rank
-from fixtape.operators.sequence import with_previous
+from fixtape.operators.sequence import with_previous, with_running_sum
 
 PRICE_T = "decimal(18,8)"
 SUM_T = "decimal(28,8)"
@@ -112,6 +114,30 @@ def vwap_bars(ticks: DataFrame, bar_interval: str = "1h") -> DataFrame:
                     .alias("vwap"), "trades")
 
 
+def volume_bars(ticks: DataFrame, size: Decimal | int = 10) -> DataFrame:
+    """Bars that close once ``size`` more of the price's currency has been traded.
+
+    A trade belongs to the bar of the last multiple of ``size`` that the value traded
+    before it has reached, so bars are a grouping by that multiple and a trade that passes
+    several multiples closes one bar. The running value is exact and, like the bar numbers,
+    is summed in hourly chunks: a symbol with most of the trades is spread over tasks.
+    """
+    exact, step = "decimal(37,16)", F.lit(Decimal(size)).cast(PRICE_T)
+    t = clean_trades(ticks, "seq", "ts", "symbol", "price", "qty").filter("price > 0 and qty > 0").select(
+        "symbol", "ts", "seq", "price", "qty", (F.col("price") * F.col("qty")).cast(exact).alias("value"))
+    t = with_running_sum(t, ["symbol"], ["ts", "seq"], "value", "_after", bucket_index(F.col("ts"), "1h"))
+    before = (F.col("_after") - F.col("value")).cast(exact)
+    t = t.withColumn("_reached", (before - before % step).cast(exact)).withColumn("_k", ts_seq_key(F.col("ts"), F.col("seq")))
+    bars = t.groupBy("symbol", "_reached").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.min_by("price", "_k").alias("open"),
+        F.max("price").alias("high"), F.min("price").alias("low"), F.max_by("price", "_k").alias("close"),
+        F.sum("qty").cast(SUM_T).alias("volume"), F.sum("value").cast(NOTIONAL_T).alias("value"),
+        F.count(F.lit(1)).alias("trades"), (F.max("_after") - F.col("_reached") >= step).alias("closed"),
+        F.lit(1).cast("long").alias("_one"))
+    bars = with_running_sum(bars, ["symbol"], ["_reached"], "_one", "bar_no", bucket_index(F.col("first_ts"), "1h"))
+    return bars.select("symbol", "bar_no", "first_ts", "last_ts", "open", "high", "low", "close", "volume", "value", "trades", "closed")
+
+
 def order_flow_imbalance(ticks: DataFrame, bar_interval: str = "1h") -> DataFrame:
     t = clean_trades(ticks, "seq", "ts", "symbol", "qty", "aggressor").select(
         "symbol", "qty", "aggressor", bucket_start(F.col("ts"), bar_interval).alias("bar_start"))

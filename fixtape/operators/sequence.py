@@ -29,6 +29,20 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str,
         name, F.greatest("_inner", "_before")).drop("_chunk", "_inner", "_before")
 
 
+def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, chunk: Column) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``keys`` up to and with
+    the current one in ``order``, in the type of ``value``. ``keys`` and ``value`` are not
+    null; ``chunk`` is as for :func:`with_previous`."""
+    kind = df.schema[value].dataType
+    df = df.withColumn("_chunk", chunk)
+    inner = F.sum(value).over(Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = df.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_sum")).select(
+        *keys, "_chunk", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).cast(kind).alias("_before"))
+    return df.withColumn("_inner", inner.cast(kind)).join(before, [*keys, "_chunk"]).withColumn(
+        name, (F.col("_inner") + F.col("_before")).cast(kind)).drop("_chunk", "_inner", "_before")
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
                   chunk: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + v`` for each ``v`` in ``values``: its value on the previous row of

@@ -17,13 +17,15 @@ from pyspark.sql import types as T
 from fixtape.functions import fix
 from fixtape.functions.values import digest, fix_time, to_bigint
 from fixtape.operators import logs
-from fixtape.session import configure, run_dir
+from fixtape.session import configure, run_dir, table_path
+from fixtape.sources.log_index import search_archive, update_index
 from fixtape.sources.logs import log_scan
 from fixtape.sources.sinks import message_sink, write_partitioned
 from fixtape.sources.tables import read_table
 
 # The busiest symbol of the sample archive; the search job's default needle.
 DEFAULT_NEEDLE = "55=NEDUEUR"
+DEFAULT_NEEDLES = ("connection lost", "sesión número", "262=REQ0")
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,6 +51,16 @@ def fix_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.fix_fields(_lines(spark, tables_dir))
 
 
+def log_search_index(spark: SparkSession, tables_dir: str, needles: Sequence[str | None] = DEFAULT_NEEDLES,
+                     index_dir: str | None = None) -> DataFrame:
+    """Lines containing any of ``needles``, read only from files that can hold one. The
+    index in ``index_dir`` is kept for later searches and takes up new files first."""
+    archive = table_path(tables_dir, "fix_lines")
+    index_dir = index_dir or run_dir(configure(spark), "log_search_index")
+    update_index(spark, archive, index_dir)
+    return search_archive(spark, archive, index_dir, needles)
+
+
 def fix_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line as a tag map: line_id, fields, fields_text."""
     return logs.fix_messages(_lines(spark, tables_dir).select("line_id", "value"))

@@ -64,6 +64,11 @@ def vwap_bars(spark: SparkSession, tables_dir: str, bar_interval: str = "1h") ->
     return mkt.vwap_bars(_ticks(spark, tables_dir), bar_interval)
 
 
+def volume_bars(spark: SparkSession, tables_dir: str, size: Decimal | int = 10) -> DataFrame:
+    """Bars of equal traded value, which compare busy and quiet markets."""
+    return mkt.volume_bars(_ticks(spark, tables_dir), size)
+
+
 def order_flow_imbalance(spark: SparkSession, tables_dir: str, bar_interval: str = "1h") -> DataFrame:
     return mkt.order_flow_imbalance(_ticks(spark, tables_dir), bar_interval)
 

@@ -305,6 +305,10 @@ def stream_session_activity(spark: SparkSession, tables_dir: str, out_dir: str |
     return s.withColumn("_covered", covered).filter(~F.col("_covered")).drop("_covered")
 
 
+FEED_TICKS_SCHEMA = ("partition int, offset bigint, entry_pos int, ts timestamp, symbol string, "
+                     "price decimal(18,8), qty decimal(18,8)")
+
+
 def stream_feed_ticks(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       trigger: dict | None = None) -> DataFrame:
     """Trade entries of the feed appended to a Parquet table (exactly once per record)."""
@@ -312,9 +316,30 @@ def stream_feed_ticks(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or run_dir(spark, "stream_feed_ticks")
     ticks = fd.feed_trades(table_stream(spark, tables_dir, "feed_records"))
     _run(ticks, out_dir, "append", trigger=trigger)
-    schema = ("partition int, offset bigint, entry_pos int, ts timestamp, symbol string, "
-              "price decimal(18,8), qty decimal(18,8)")
-    return spark.read.schema(schema).parquet(f"{out_dir}/table")
+    return spark.read.schema(FEED_TICKS_SCHEMA).parquet(f"{out_dir}/table")
+
+
+def undelivered_trades(feed: DataFrame, ticks: DataFrame, window: str = "5 minutes", lateness: str = LATENESS) -> DataFrame:
+    """Feed trades for which no trade of the same symbol and price came within ``window``
+    before or after. Works on two streams: a row is kept until the watermark of both has
+    passed its window, then given out if nothing matched, so state on both sides is bounded."""
+    f = feed.filter("ts is not null and symbol is not null and price is not null and qty is not null").withWatermark("ts", lateness)
+    t = mkt.complete_trades(ticks).select(F.col("ts").alias("_ts"), F.col("symbol").alias("_symbol"), F.col("price").alias("_price"))
+    span = F.expr(f"INTERVAL {window}")
+    near = (F.col("_ts") >= F.col("ts") - span) & (F.col("_ts") <= F.col("ts") + span)
+    joined = f.join(t.withWatermark("_ts", lateness), (F.col("symbol") == F.col("_symbol")) & (F.col("price") == F.col("_price")) & near, "left")
+    return joined.filter("_ts is null").select(feed.columns)
+
+
+def stream_trade_match(spark: SparkSession, tables_dir: str, window: str = "5 minutes", out_dir: str | None = None,
+                       trigger: dict | None = None) -> DataFrame:
+    """Trades seen on the live feed that the trade feed never delivers, each written once as
+    soon as both streams are more than ten minutes past its window."""
+    configure(spark)
+    out_dir = out_dir or run_dir(spark, "stream_trade_match")
+    feed = fd.feed_trades(table_stream(spark, tables_dir, "feed_records"))
+    _run(undelivered_trades(feed, table_stream(spark, tables_dir, "trade_ticks"), window), out_dir, "append", trigger=trigger)
+    return spark.read.schema(FEED_TICKS_SCHEMA).parquet(f"{out_dir}/table")
 
 
 ARCHIVE_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, key string, valid_utf8 boolean, "

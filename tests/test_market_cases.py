@@ -90,3 +90,31 @@ def test_price_jumps_cross_chunks(spark):
     rows = [tick(1, t(9, 59), "100"), tick(2, t(10, 1), "103"), tick(3, t(11, 30), "103.5"), tick(4, t(13, 0), "99")]
     got = {r["seq"]: r["prev_price"] for r in market.price_jumps(spark.createDataFrame(rows, TICKS), 0.02).collect()}
     assert got == {2: Decimal("100"), 4: Decimal("103.5")}
+
+
+def test_volume_bars_equal_a_loop_over_the_trades(spark):
+    """Trades that fill a bar exactly, pass several multiples at once or lie hours apart."""
+    import datetime as dt
+    import random
+
+    from fixtape.operators.market import volume_bars
+    from fixtape.schemas import TRADE_TICKS
+
+    rng, start = random.Random(7), dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    rows = [(i, start + dt.timedelta(minutes=i // 3 * 25), start, rng.choice("AAB"), Decimal(rng.choice(["0.00000001", "1", "2.5", "10"])),
+             Decimal(rng.choice(["0.5", "1", "4", "0.33333333"])), "buy") for i in range(300)]
+    expected, running, bars = [], {}, {}
+    for seq, ts, _, symbol, price, qty, _ in rows:
+        before = running.get(symbol, Decimal(0))
+        running[symbol] = before + price * qty
+        bar = bars.setdefault(symbol, [0, 0])
+        bar[0] += price * qty
+        bar[1] += 1
+        if running[symbol] >= (before // 10 + 1) * 10:
+            expected.append((symbol, *bars.pop(symbol), True))
+    expected += [(symbol, *bar, False) for symbol, bar in bars.items()]
+    found = volume_bars(spark.createDataFrame(rows + rows[:50], TRADE_TICKS)).collect()
+    assert sorted((r["symbol"], r["value"], r["trades"], r["closed"]) for r in found) == sorted(expected)
+    for symbol in "AB":
+        numbers = [r["bar_no"] for r in sorted((r for r in found if r["symbol"] == symbol), key=lambda r: r["first_ts"])]
+        assert sorted(numbers) == list(range(1, len(numbers) + 1))

@@ -146,3 +146,27 @@ def test_a_job_runs_on_log_files_and_keeps_running(spark, scratch):
     running = [q for q in spark.streams.active if q.id not in before]
     assert len(running) == 1
     running[0].stop()
+
+
+def test_undelivered_trades_are_found_once_across_restarts(spark, scratch):
+    """Feed trades at 9:00 (delivered four minutes later) and 9:01 (never), then at 12:00,
+    which is not due before both streams are past it."""
+    from fixtape.schemas import FEED_RECORDS
+
+    def record(offset: int, ts: dt.datetime, price: str) -> tuple:
+        text = f"35=X\x0152={ts:%Y%m%d-%H:%M:%S}\x01279=0\x01269=2\x0155=AAA\x01270={price}\x01271=1"
+        return ("md.fix.incremental", 0, offset, ts, None, text.encode())
+
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    os.makedirs(src)
+
+    def land(part: int, records: list[tuple], ticks: list[tuple]) -> list[int]:
+        spark.createDataFrame(records, FEED_RECORDS).toPandas().to_parquet(f"{src}/feed_records_{part}.parquet", coerce_timestamps="us")
+        _land(src, "trade_ticks", part, ticks, TRADE_TICKS)
+        return sorted(r["offset"] for r in jobs.stream_trade_match(spark, src, out_dir=out).collect())
+
+    assert land(0, [record(1, t(9, 0), "10"), record(2, t(9, 1), "11")], [tick(1, t(9, 2), price="12")]) == []
+    assert land(1, [record(3, t(9, 5), "12")], [tick(2, t(9, 4), price="10")]) == []
+    assert land(2, [record(4, t(12, 0), "13")], [tick(3, t(9, 8), price="14")]) == []
+    assert land(3, [record(5, t(12, 1), "13")], [tick(4, t(12, 0), price="15")]) == [2]
+    assert land(4, [record(6, t(15, 0), "13")], [tick(5, t(15, 0), price="15")]) == [2, 4, 5]
