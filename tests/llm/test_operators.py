@@ -243,6 +243,46 @@ def test_held_out_labels(spark, data_root, query, label, least):
     assert judged.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_toxic_texts_are_found(spark, data_root):
+    """Of the held-out texts, most toxic ones are found and hardly an ordinary one is."""
+    folder = os.path.join(data_root, "sf0.1")
+    judged = queries.toxicity(spark, folder).filter("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    share = {r["toxic"]: r["share"] for r in judged.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert share[1] >= 0.75 and share[0] <= 0.01
+
+
+def test_word_ratios_equal_a_plain_model(spark):
+    """Words made up for the test, some a beginning of another or seen in one class only."""
+    import math
+
+    from fixtape.llm.toxicity import word_ratios
+
+    words = {"bad": (5, 0), "badly": (2, 1), "ba": (1, 4), "good": (0, 9), "baddest": (0, 0), "goody": (1, 0)}
+    steps = {w: [(w + "$")[:k] for k in range(2, len(w) + 3, 2)] for w in words}
+    steps = {w: list(dict.fromkeys(s)) if s[-1] == w + "$" else [*s, w + "$"] for w, s in steps.items()}
+    count = {}
+    for w, s in steps.items():
+        for before, start in zip(["", *s], s):
+            held = count.setdefault(before, {}).setdefault(start, [0, 0, 0])
+            for k, n in enumerate((*words[w], 1)):
+                held[k] += n
+
+    def ratio(word: str) -> float:
+        total = 0.0
+        for before, start in zip(["", *steps[word]], steps[word]):
+            after, p = count[before], []
+            shared = after[start][2] / sum(c[2] for c in after.values())
+            for k in (0, 1):
+                n = sum(c[k] for c in after.values())
+                p.append((max(after[start][k] - 0.75, 0) + 0.75 * sum(c[k] > 0 for c in after.values()) * shared) / n if n else shared)
+            total += math.log(p[0] / p[1])
+        return total
+
+    table = spark.createDataFrame([(w, *n) for w, n in words.items()], "word string, toxic long, ordinary long")
+    found = {r["word"]: r["ratio"] for r in word_ratios(table).collect()}
+    assert found == pytest.approx({w: ratio(w) for w in words if w not in ("good", "baddest")})
+
+
 def test_held_out_languages(spark, sf01):
     judged = queries.languages(spark, sf01).filter("held_out").join(queries.documents(spark, sf01), "doc_id")
     assert judged.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] >= 0.95
