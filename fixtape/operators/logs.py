@@ -9,7 +9,8 @@ partial (map-side) aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -145,6 +146,85 @@ def fix_entries(lines: DataFrame, start_tag: str = fix.ENTRY_ACTION,
     return exploded.select(*keep, "entry_pos", "header", F.map_from_entries(F.col("items")).alias("entry"))
 
 
+@dataclass(frozen=True)
+class Group:
+    """A repeating group: the tag that opens an entry, the entry's other tags and the name
+    of the group in whose entries it lies."""
+
+    opens: str
+    members: tuple[str, ...] = ()
+    parent: str | None = None
+
+
+#: Order books as sets of quotes.
+QUOTE_GROUPS = {"set": Group("302"), "quote": Group("299", ("270", "271"), "set")}
+
+
+def _own_fields(entry: Column, name: str, groups: Mapping[str, Group]) -> Column:
+    """The fields of an entry that belong to it and not to an open entry inside it."""
+    group, taken = groups[name], []
+
+    def open_at(i: Column, chain: Sequence[Group]) -> Column:
+        # An entry is open if it was opened after the last opening of every group around it.
+        before = F.slice(entry, 1, i + 1)
+        last = [F.try_element_at(F.filter(before, lambda x: x["tag"].isin(a.opens, b.opens)), F.lit(-1))["tag"] == b.opens
+                for a, b in zip(chain, chain[1:])]
+        result = F.lit(True)
+        for test in last:
+            result = result & F.coalesce(test, F.lit(False))
+        return result
+
+    for inner, other in groups.items():
+        chain = [other]
+        while chain[0] is not group and chain[0].parent is not None:
+            chain.insert(0, groups[chain[0].parent])
+        shared = set(group.members) & {other.opens, *other.members}
+        if shared and inner != name and chain[0] is group:
+            taken.append((sorted(shared), chain))
+
+    def mine(x: Column, i: Column) -> Column:
+        keep = x["tag"].isin(group.opens, *group.members)
+        for tags, chain in taken:
+            keep = keep & ~(x["tag"].isin(*tags) & open_at(i, chain))
+        return keep
+
+    return F.filter(entry, mine)
+
+
+def nested_entries(lines: DataFrame, groups: Mapping[str, Group], innermost: str, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """One row per entry of the group ``innermost``, which may lie inside other groups.
+
+    ``header`` maps the tags that no group lists. For the group and each one around it,
+    ``<name>_pos`` is the entry's place in the entry around it, from 1, and ``<name>`` maps
+    its tags to their last values. An opening tag ends the group's previous entry with all
+    inside it, and opens nothing where no entry of the parent group is open. Any other field
+    belongs to the innermost open entry whose group lists it. Entries are sliced inside the
+    row, so nothing is shuffled."""
+    path = [innermost]
+    while (parent := groups[path[0]].parent) is not None:
+        path.insert(0, parent)
+    listed = {tag for g in groups.values() for tag in (g.opens, *g.members)}
+    f = parsed(lines, keep).select(*keep, _zip().alias("_f"))
+    f = f.select(*keep, F.map_from_entries(F.filter("_f", lambda x: ~x["tag"].isin(*listed))).alias("header"), "_f")
+    columns = [*keep, "header"]
+    for name in path:
+        f = f.select(*columns, F.inline(fix.entries(F.col("_f"), groups[name].opens)))
+        f = f.select(*columns, F.col("entry_pos").alias(f"{name}_pos"),
+                     F.map_from_entries(_own_fields(F.col("items"), name, groups)).alias(name), F.col("items").alias("_f"))
+        columns += [f"{name}_pos", name]
+    return f.select(*columns)
+
+
+def quote_entries(lines: DataFrame) -> DataFrame:
+    """The quotes of order-book messages (see ``QUOTE_GROUPS``), typed: the message's id (117),
+    the place of the set and of the quote in it, the set's side, price and size."""
+    q = nested_entries(lines, QUOTE_GROUPS, "quote", keep=())
+    return q.select(
+        header_value(F.col("header"), "117", "bigint").alias("message_id"), "set_pos", "quote_pos",
+        header_value(F.col("set"), "302").alias("side"), header_value(F.col("quote"), fix.ENTRY_PRICE, "decimal").alias("price"),
+        header_value(F.col("quote"), fix.ENTRY_SIZE, "decimal").alias("qty"))
+
+
 def _refresh_entries(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Entries of incremental-refresh (35=X) lines, with the line's 34 and 52."""
     p = parsed(lines, keep).select(*keep, _map().alias("_m"), _zip().alias("_f"))

@@ -48,6 +48,12 @@ def clean_trades(ticks: DataFrame, *columns: str) -> DataFrame:
     return dedup_trades(complete_trades(ticks), *columns)
 
 
+def one_spelling(rows: DataFrame) -> DataFrame:
+    """Rows with their ``symbol`` in upper case and without spaces around it; those without
+    a symbol are left out."""
+    return rows.withColumn("symbol", F.upper(F.trim("symbol"))).filter(F.col("symbol") != "")
+
+
 def tick_quarantine(ticks: DataFrame) -> DataFrame:
     """Every distinct trade, all columns, with ``reason`` (first failing check) and
     ``quarantined``; the clean-trades table is written from these rows."""

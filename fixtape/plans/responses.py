@@ -268,6 +268,30 @@ def kline_tick_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("tick_volume") - F.col("kline_volume")).alias("volume_diff"))
 
 
+BACKFILL_SCHEMA = ("symbol string, bar_start timestamp, open decimal(18,8), high decimal(18,8), low decimal(18,8), "
+                   "close decimal(18,8), volume decimal(18,8), source string, bar_date date")
+
+
+def candle_backfill_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The most complete hourly candle history of every symbol, written by day.
+
+    An hour has the exchange's candle if one was fetched after it closed (the latest fetch
+    wins), else the bar of its trades. Spellings of a symbol in other case or with spaces
+    around it are one series. A rerun replaces the days it writes."""
+    out_dir = out_dir or run_dir(spark, "candle_backfill_job")
+    closed = rsp.kline_ingest(_responses(spark, tables_dir).filter(F.col("bar_interval") == "1h")).filter(
+        F.col("bar_start") + F.expr("INTERVAL 1 HOUR") <= F.col("fetched_at")).dropna(subset=list(rsp.CANDLE))
+    listed = rsp.latest_candles(mkt.one_spelling(closed))
+    traded = mkt.ohlcv_bars(mkt.one_spelling(read_table(spark, tables_dir, "trade_ticks")), "1h")
+    sides = [bars.select("symbol", "bar_start", F.struct(*rsp.CANDLE, F.lit(source).alias("source")).alias(source))
+             for bars, source in ((listed, "exchange"), (traded, "trades"))]
+    history = sides[0].join(sides[1], ["symbol", "bar_start"], "full").select(
+        "symbol", "bar_start", F.coalesce("exchange", "trades").alias("bar")).select(
+        "symbol", "bar_start", "bar.*", F.to_date("bar_start").alias("bar_date"))
+    write_partitioned(history.repartition("bar_date"), f"{out_dir}/history", ["bar_date"])
+    return spark.read.schema(BACKFILL_SCHEMA).parquet(f"{out_dir}/history").drop("bar_date")
+
+
 def bar_resample(spark: SparkSession, tables_dir: str, source: str = "1h", target: str = "1d") -> DataFrame:
     """Coarser candles from the latest stored finer ones (no trades needed)."""
     src, tgt = interval_micros(source), interval_micros(target)

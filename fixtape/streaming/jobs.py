@@ -231,6 +231,56 @@ def stream_price_alerts(spark: SparkSession, tables_dir: str, threshold: float =
     return spark.read.schema(f"{ALERT_SCHEMA}, batch_id long").parquet(f"{out_dir}/table").drop("batch_id")
 
 
+# --- silent sessions --------------------------------------------------------------------
+
+SILENCE_SCHEMA = "session string, silent_since timestamp, resumed_at timestamp"
+_HEARD_SCHEMA = "session string, at timestamp, alerted boolean"
+
+
+def _silence_writer(out_dir: str, threshold_seconds: float, alerts: KeyedTable):
+    """Finds the silences of each micro-batch, given every session's last message in the
+    batches before it. The clock is the latest line of any session."""
+    heard = KeyedTable(f"{out_dir}/heard", ["session"], _HEARD_SCHEMA)
+    limit = int(threshold_seconds * 1_000_000)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        clock = batch.agg(F.max(F.unix_micros("logged_at"))).first()[0] or 0
+        times = batch.filter("is_message").select("session", F.col("logged_at").alias("at"), F.lit(False).alias("alerted"))
+        if batch_id:
+            times = times.unionByName(heard.read(batch.sparkSession, before=batch_id))
+        times = times.groupBy("session", "at").agg(F.max("alerted").alias("alerted"))
+        pairs = with_previous(times, ["session"], ["at"], ["at"], bucket_index(F.col("at"), "1h"))
+        ended = pairs.filter(F.unix_micros("at") - F.unix_micros("prev_at") > limit).select(
+            "session", F.col("prev_at").alias("silent_since"), F.col("at").alias("resumed_at"))
+        latest = times.groupBy("session").agg(F.max_by("alerted", "at").alias("alerted"), F.max("at").alias("at")).filter("not alerted")
+        latest = latest.withColumn("alerted", F.lit(clock) - F.unix_micros("at") > limit)
+        begun = latest.filter("alerted").select("session", F.col("at").alias("silent_since"), F.lit(None).cast("timestamp").alias("resumed_at"))
+        alerts.write(ended.unionByName(begun), batch_id)
+        heard.write(latest.select("session", "at", "alerted"), batch_id)
+        batch.unpersist()
+
+    return write
+
+
+def stream_silence_alerts(spark: SparkSession, tables_dir: str, threshold_seconds: float = 60.0, out_dir: str | None = None,
+                          trigger: dict | None = None) -> DataFrame:
+    """One alert per silence of a FIX session: no inbound message for more than the threshold.
+
+    An alert is stored as soon as any line of the log, of whichever session, is that much
+    later than the session's last message; ``resumed_at`` is null until the next message
+    fills it in. Lines arrive in the order of ``logged_at``; where batches end makes no
+    difference, and a batch that is repeated after a restart stores the same alerts again."""
+    configure(spark)
+    out_dir = out_dir or run_dir(spark, "stream_silence_alerts")
+    alerts = KeyedTable(f"{out_dir}/table", ["session", "silent_since"], SILENCE_SCHEMA)
+    has_type = F.array_contains(fix.field_tags(F.col("value")), fix.MSG_TYPE)
+    lines = table_stream(spark, tables_dir, "session_log").select(
+        "session", "logged_at", F.coalesce((F.col("direction") == "in") & has_type, F.lit(False)).alias("is_message"))
+    _run(lines, out_dir, "append", sink=_silence_writer(out_dir, threshold_seconds, alerts), trigger=trigger)
+    return alerts.read(spark)
+
+
 # --- bus feed ---------------------------------------------------------------------------
 
 SESSION_SCHEMA = "symbol string, session_start timestamp, session_end timestamp, records bigint"

@@ -15,7 +15,7 @@ PACKAGE = Path(__file__).resolve().parent.parent / "fixtape"
 PLANS = PACKAGE / "plans"
 STREAMING = PACKAGE / "streaming"
 SQL_DIRS = (PLANS, STREAMING)
-TABLES = ("fix_lines", "api_responses", "trade_ticks", "book_events", "feed_records")
+TABLES = ("fix_lines", "api_responses", "trade_ticks", "book_events", "feed_records", "session_log")
 
 
 def reference_sql(name: str) -> str:
