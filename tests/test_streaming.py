@@ -13,6 +13,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from fixtape.schemas import API_RESPONSES, TRADE_TICKS
 from fixtape.streaming import jobs
@@ -170,3 +171,20 @@ def test_undelivered_trades_are_found_once_across_restarts(spark, scratch):
     assert land(2, [record(4, t(12, 0), "13")], [tick(3, t(9, 8), price="14")]) == []
     assert land(3, [record(5, t(12, 1), "13")], [tick(4, t(12, 0), price="15")]) == [2]
     assert land(4, [record(6, t(15, 0), "13")], [tick(5, t(15, 0), price="15")]) == [2, 4, 5]
+
+
+@pytest.mark.parametrize("job, name", [
+    ("feed_book_documents_stream_job", "feed_records"),
+    ("fix_feed_archive_stream_job", "feed_records"),
+    ("stream_feed_ticks", "feed_records"),
+    ("stream_dedup_ticks", "trade_ticks"),
+    ("stream_kline_freshness", "api_responses"),
+])
+def test_a_job_reads_a_table_stored_as_a_folder(spark, sf001, scratch, job, name):
+    table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+    folder, half = os.path.join(scratch, f"{name}.parquet"), len(table) // 2
+    os.makedirs(folder)
+    for part, start in enumerate((0, half)):
+        pq.write_table(table.slice(start, None if part else half), os.path.join(folder, f"part-{part:05d}.parquet"))
+    one, several = (sorted(map(str, getattr(jobs, job)(spark, source).collect())) for source in (sf001, scratch))
+    assert several and one == several
