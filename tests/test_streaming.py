@@ -188,6 +188,7 @@ def test_undelivered_trades_are_found_once_across_restarts(spark, scratch):
     ("stream_silence_alerts", "session_log"),
     ("stream_session_activity", "feed_records"),
     ("stream_sliding_volume", "trade_ticks"),
+    ("stream_vwap", "trade_ticks"),
 ])
 def test_a_job_reads_a_table_stored_as_a_folder(spark, sf001, scratch, job, name):
     table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
