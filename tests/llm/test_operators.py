@@ -103,6 +103,22 @@ def test_near_copies_are_found_among_many_lines_of_one_template(spark):
     assert drop_repeated_lines(docs).agg(F.sum("n_dropped_lines")).first()[0] == 400
 
 
+def _pairs_of_one_template(n: int) -> list[str]:
+    """Pairs of lines just above the threshold; lines of different pairs share only the template."""
+    rng = random.Random(23)
+    letters = lambda k: "".join(rng.choices("abcdefghijklmnop", k=k))
+    template, lines = _sentence(rng, 60), []
+    end = len(template) // 8
+    for _ in range(n):
+        own = f"{template} {letters(end)}"
+        lines += [own + letters(end), own + letters(end)]
+    return rng.sample(lines, len(lines))
+
+
+def test_every_pair_is_found_in_a_crowded_bucket(spark):
+    assert drop_repeated_lines(_docs(spark, _pairs_of_one_template(300))).agg(F.sum("n_dropped_lines")).first()[0] == 300
+
+
 def test_short_lines_are_dropped_only_as_exact_copies(spark):
     rows = drop_repeated_lines(_docs(spark, ["Read more\n\nRead mare", "Read more\n\n今日は雨です。", "今日は雨です。"])).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == ["Read more\n\nRead mare", "\n今日は雨です。", ""]
