@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fixtape.llm import queries, token_files
 from fixtape.llm.components import connected_components
 from fixtape.llm.decontamination import benchmark_overlaps
-from fixtape.llm.line_dedup import drop_repeated_lines
+from fixtape.llm.line_dedup import drop_repeated_lines, similar_lines
 from fixtape.llm.packing import best_fit, pack_documents
 from fixtape.llm.pseudonyms import permute, pseudonymise
 from fixtape.llm.quality_rules import apply_quality_rules
@@ -119,6 +119,13 @@ def test_every_pair_is_found_in_a_crowded_bucket(spark):
     assert drop_repeated_lines(_docs(spark, _pairs_of_one_template(300))).agg(F.sum("n_dropped_lines")).first()[0] == 300
 
 
+def test_no_pair_is_lost_where_a_bucket_is_dealt_over_many_tasks(spark):
+    lines = spark.createDataFrame([(x,) for x in _pairs_of_one_template(60)], "line string").select(
+        F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit("second"), "line").alias("b")).alias("h"), "line")
+    groups = similar_lines(lines, block=16).groupBy("component").count().collect()
+    assert [r["count"] for r in groups] == [2] * 60
+
+
 def test_short_lines_are_dropped_only_as_exact_copies(spark):
     rows = drop_repeated_lines(_docs(spark, ["Read more\n\nRead mare", "Read more\n\n今日は雨です。", "今日は雨です。"])).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == ["Read more\n\nRead mare", "\n今日は雨です。", ""]
