@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fixtape import configure
 from fixtape.functions.json import is_json
 from fixtape.operators import market as trades
-from fixtape.operators.replay import quotes_at, top_of_book_series
+from fixtape.operators.replay import _with_chunk, quotes_at, top_of_book_series
 from fixtape.operators.responses import kline_ingest
 from fixtape.plans import logs, market, responses
 from fixtape.session import shared_dir
@@ -106,6 +106,14 @@ def test_a_rerun_replaces_rejects_that_are_gone(spark, scratch):
     assert list(archived.values()) == [1, 0]
 
 
+def test_opening_books_stay_fewer_than_updates(spark):
+    """A chunk of a book of 200 levels holds at least 400 updates, whatever is asked for."""
+    updates = spark.range(2000).selectExpr(
+        "'AB' as symbol", "'bid' as side", "cast(id % 200 as decimal(18,8)) as price", "1 as _kind",
+        "timestamp'2024-03-05 10:00:00' + make_interval(0,0,0,0,0,id) as ts")
+    assert _with_chunk(updates, 10).select("_c").distinct().count() == 5
+
+
 def test_busy_books_are_replayed_in_many_chunks_and_one_pass(spark):
     updates = spark.range(3000).selectExpr(
         "id as seq", "timestamp'2024-03-05 10:00:00' + make_interval(0,0,0,0,0,0,id) as ts", "timestamp'2024-03-05 10:00:00' as received_at",
