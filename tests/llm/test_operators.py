@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fixtape.llm import queries, token_files
 from fixtape.llm.components import connected_components
 from fixtape.llm.decontamination import benchmark_overlaps
-from fixtape.llm.line_dedup import drop_repeated_lines, similar_lines
+from fixtape.llm.line_dedup import _bucket_links, drop_repeated_lines, similar_lines
 from fixtape.llm.packing import best_fit, pack_documents
 from fixtape.llm.pseudonyms import permute, pseudonymise
 from fixtape.llm.quality_rules import apply_quality_rules
@@ -126,6 +126,28 @@ def test_no_pair_is_lost_where_a_bucket_is_dealt_over_many_tasks(spark):
     assert [r["count"] for r in groups] == [2] * 60
 
 
+@pytest.mark.parametrize("block", [1 << 20, 2000])
+def test_a_bucket_of_near_copies_gives_few_links_and_loses_none(spark, block):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(3):
+        words = _sentence(rng, 80).split(" ")
+        for _ in range(40):
+            near = list(words)
+            for k in rng.sample(range(80), rng.randint(1, 4)):
+                near[k] = _sentence(rng, 1)
+            texts.append(" ".join(near))
+    grams = [{t[k:k + 5] for k in range(len(t) - 4)} for t in texts]
+    alike = [(a, b) for a in range(120) for b in range(a) if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])]
+    lines = spark.createDataFrame(list(enumerate(texts)), "a long, line string")
+    members = lines.selectExpr("1L as key", "120L as n", f"{sum(map(len, texts))}L as bytes", "a as h")
+    links = _bucket_links(members, lines, 0.8, block).checkpoint()
+    blocks = sum(map(len, texts)) // block + 1
+    assert len(alike) > 1000 and links.count() < 120 * blocks
+    found, wanted = (sorted(connected_components(x).collect()) for x in (links, spark.createDataFrame(alike, "a long, b long")))
+    assert found == wanted
+
+
 def test_short_lines_are_dropped_only_as_exact_copies(spark):
     rows = drop_repeated_lines(_docs(spark, ["Read more\n\nRead mare", "Read more\n\n今日は雨です。", "今日は雨です。"])).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == ["Read more\n\nRead mare", "\n今日は雨です。", ""]
