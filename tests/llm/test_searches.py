@@ -161,3 +161,16 @@ def test_subtree_totals_of_chains_and_bushes(spark):
             at = parent[at]
     tree = spark.createDataFrame([(i, p, i) for i, p in parent.items()], "node long, parent long, v long")
     assert {r["node"]: r["v"] for r in subtree_totals(tree, ["v"]).collect()} == {i: want[i] for i in parent}
+
+
+def test_long_conversations_take_no_more_jobs(spark):
+    """Deep tries need as few Spark jobs as flat ones. Turns are made up for the test."""
+    def jobs(length: int) -> int:
+        turns = spark.range(40 * length).selectExpr("id % 40 as conv_id", "id div 40 as turn", "'user' as role", "string(id % 7) as text")
+        spark.sparkContext.setJobGroup(f"trie {length}", "")
+        assert prefix_trie(*share_heads(number_turns(turns))).count() > length
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"trie {length}"))
+
+    few = jobs(2)
+    assert 0 < jobs(300) <= few + 3
