@@ -328,6 +328,30 @@ def test_word_ratios_equal_a_plain_model(spark):
     assert found == pytest.approx({w: ratio(w) for w in words if w not in ("good", "baddest")})
 
 
+def test_pair_ratios_equal_a_plain_model(spark):
+    """Pairs of words made up for the test: seen in both classes, in one only, after new words."""
+    import math
+
+    from fixtape.llm.toxicity import pair_ratios
+
+    counts = {("you", "fool"): (4, 0), ("no", "fool"): (1, 6), ("a", "fool"): (0, 2), ("you", "are"): (3, 5), ("no", "way"): (0, 3)}
+    alone = {"fool": (0.02, 0.001)}
+    sums = {v: [[n[k] for (u, _), n in counts.items() if u == v and n[k]] for k in (0, 1)] for v in ("you", "no", "a")}
+    freed = {v: [0.75 * len(n) / sum(n) if n else 1.0 for n in own] for v, own in sums.items()}
+
+    def ratio(v: str, w: str) -> float:
+        p = [max(counts[v, w][k] - 0.75, 0) / max(sum(sums[v][k]), 1) + freed[v][k] * alone[w][k] for k in (0, 1)]
+        return math.log(p[0] / p[1])
+
+    pairs = spark.createDataFrame([(f"{v} {w}", v, w, *n) for (v, w), n in counts.items()],
+                                  "pair string, before string, word string, toxic long, ordinary long")
+    words = spark.createDataFrame([(w, math.log(t / o), math.log(o)) for w, (t, o) in alone.items()],
+                                  "word string, ratio double, log_ordinary double")
+    found, back = pair_ratios(pairs, words)
+    assert {r["pair"]: r["ratio"] for r in found.collect()} == pytest.approx({f"{v} {w}": ratio(v, w) for v, w in counts if w in alone})
+    assert {r["before"]: r["back"] for r in back.collect()} == pytest.approx({v: math.log(t / o) for v, (t, o) in freed.items()})
+
+
 def test_held_out_languages(spark, sf01):
     judged = queries.languages(spark, sf01).filter("held_out").join(queries.documents(spark, sf01), "doc_id")
     assert judged.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] >= 0.95
