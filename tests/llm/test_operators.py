@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fixtape.llm import queries, token_files
 from fixtape.llm.components import connected_components
 from fixtape.llm.decontamination import benchmark_overlaps
-from fixtape.llm.line_dedup import _bucket_links, drop_repeated_lines, similar_lines
+from fixtape.llm.line_dedup import _bucket_links, _different_buckets, drop_repeated_lines, similar_lines
 from fixtape.llm.packing import best_fit, pack_documents
 from fixtape.llm.pseudonyms import permute, pseudonymise
 from fixtape.llm.quality_rules import apply_quality_rules
@@ -148,6 +148,11 @@ def test_a_bucket_of_near_copies_gives_few_links_and_loses_none(spark, block):
     assert found == wanted
 
 
+def test_buckets_of_the_same_lines_are_compared_once(spark):
+    members = spark.createDataFrame([(key, h) for key, lines in {1: (5, 6), 2: (6, 5), 3: (5, 6, 7), 4: (7, 8)}.items() for h in lines], "key long, h long")
+    assert sorted(map(tuple, _different_buckets(members).collect())) == [(1, 5), (1, 6), (3, 5), (3, 6), (3, 7), (4, 7), (4, 8)]
+
+
 def test_short_lines_are_dropped_only_as_exact_copies(spark):
     rows = drop_repeated_lines(_docs(spark, ["Read more\n\nRead mare", "Read more\n\n今日は雨です。", "今日は雨です。"])).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == ["Read more\n\nRead mare", "\n今日は雨です。", ""]
