@@ -20,6 +20,7 @@ from fixtape.llm.packing import best_fit, pack_documents
 from fixtape.llm.pseudonyms import permute, pseudonymise
 from fixtape.llm.quality_rules import apply_quality_rules
 from fixtape.llm.simhash import close_pairs, fingerprint, simhash_groups
+from fixtape.llm.toxicity import _stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -153,6 +154,11 @@ def test_buckets_of_the_same_lines_are_compared_once(spark):
     assert sorted(map(tuple, _different_buckets(members).collect())) == [(1, 5), (1, 6), (3, 5), (3, 6), (3, 7), (4, 7), (4, 8)]
 
 
+def test_tables_of_the_toxicity_models_are_compressed_well(spark):
+    table = _stored(spark.range(9).selectExpr("cast(id as string) as pair"), "test")
+    assert table.count() == 9 and all(name.endswith(".zstd.parquet") for name in table.inputFiles())
+
+
 def test_short_lines_are_dropped_only_as_exact_copies(spark):
     rows = drop_repeated_lines(_docs(spark, ["Read more\n\nRead mare", "Read more\n\n今日は雨です。", "今日は雨です。"])).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == ["Read more\n\nRead mare", "\n今日は雨です。", ""]
