@@ -114,6 +114,33 @@ def test_opening_books_stay_fewer_than_updates(spark):
     assert _with_chunk(updates, 10).select("_c").distinct().count() == 5
 
 
+
+def test_quiet_and_busy_books_do_not_depend_on_chunks(spark):
+    """Levels that stay for many chunks, end in the last one or repeat an update; rows without a symbol are left out."""
+    updates = spark.range(4000).selectExpr(
+        "id as seq", "timestamp'2024-03-05 10:00:00' + make_interval(0,0,0,0,0,0,7 * id) as ts", "timestamp'2024-03-05 10:00:00' as received_at",
+        "case when id % 50 = 0 then 'QUIET' when id % 50 = 1 then null else 'BUSY' end as symbol", "if(hash(id) % 2 = 0, 'bid', 'ask') as side",
+        "cast(100 + hash(id, 1) % 40 as decimal(18,8)) as price", "cast(greatest(hash(id, 2) % 5, 0) as decimal(18,8)) as qty")
+    updates = updates.unionByName(updates.filter("seq % 9 = 0"))
+    probes = updates.filter("seq % 3 = 0").selectExpr("seq", "symbol", "ts - interval 1 hour as ts", "price")
+    for replayed in (lambda n: top_of_book_series(updates, n), lambda n: quotes_at(probes, updates, n)):
+        whole, parts = (sorted(map(repr, replayed(n).collect())) for n in (10 ** 9, 150))
+        assert whole == parts and len(whole) > 1000 and not any("symbol=None" in r for r in whole)
+
+
+def test_events_find_their_chunk_without_a_shuffle(spark):
+    updates = spark.range(3000).selectExpr(
+        "id as seq", "timestamp'2024-03-05 10:00:00' + make_interval(0,0,0,0,0,0,id) as ts", "if(id % 9 = 0, 'AB', 'CD') as symbol", "'bid' as side",
+        "cast(id % 7 as decimal(18,8)) as price", "cast(1 as decimal(18,8)) as qty", "1 as _kind")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _with_chunk(updates, 100)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search("[A-Z]\\w+Join", plan)[0] == "BroadcastHashJoin"
+
+
 def test_busy_books_are_replayed_in_many_chunks_and_one_pass(spark):
     updates = spark.range(3000).selectExpr(
         "id as seq", "timestamp'2024-03-05 10:00:00' + make_interval(0,0,0,0,0,0,id) as ts", "timestamp'2024-03-05 10:00:00' as received_at",
