depth_book_reconcile: rank book levels where they meet the fetch times

Symptom: depth_book_reconcile shuffled far more than it reads: 179 MB for 0.04 GB of input, growing faster than the input.
Evidence: Every pair of a fetched order book and a level live at that time was shuffled to pick the best levels: 9.1 million rows, of which about half a million were kept.
Fix: Levels are sent once to each run of successive fetch times of their symbol and ranked there. Levels behind enough others that stay for the whole run are dropped before they are paired with fetch times.
Effect: at 1 GB of input CPU 1050 -> 602 s, shuffle 3.30 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 805 -> 671 MB; at 6 GB of input CPU 8058 -> 2079 s, shuffle 25.74 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.10 GB, longest task 125 -> 38 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1205 -> 499 s, shuffle 3.35 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 805 -> 671 MB.

@@ -16,6 +16,8 @@ from fixtape.functions.ordering import key_seq, key_ts, ts_seq_key
 
 SUM_T = "decimal(28,8)"
 BANDS_BPS = (10, 50, 100, 500)
+#: Runs that the moments of one symbol are split into at most, so that a list of them stays short.
+MOST_RUNS = 200
 
 
 def valid_updates(updates: DataFrame) -> DataFrame:
@@ -144,16 +146,25 @@ def books_at(updates: DataFrame, moments: DataFrame) -> DataFrame:
     """Best levels of many books at once: for every row of ``moments(id, symbol, at, depth)``
     the ``depth`` best levels per side that were live ``at`` that time (id, side, price, qty).
 
-    Moments are gathered per symbol and day, and a level meets those of the days on which
-    it was live, so a busy symbol spreads over its days and no pair outside them is made."""
-    day = lambda t: F.unix_date(t.cast("date"))
-    days = moments.filter("symbol is not null").groupBy("symbol", day(F.col("at")).alias("day")).agg(
-        F.collect_list(F.struct("id", "at", "depth")).alias("wanted"))
-    last = moments.agg(F.max(day(F.col("at"))).alias("last_day"))
-    live = level_intervals(updates).join(F.broadcast(last)).filter(day(F.col("since")) <= F.col("last_day"))
-    by_day = live.withColumn("day", F.explode(F.sequence(day(F.col("since")), F.least(day(F.col("until")), "last_day"))))
-    hits = F.filter("wanted", lambda w: (w["at"] >= F.col("since")) & (F.col("until").isNull() | (w["at"] < F.col("until"))))
-    met = by_day.join(days, ["symbol", "day"]).select("side", "price", "qty", F.inline(hits))
-    best_first = F.when(F.col("side") == "bid", -F.col("price")).otherwise(F.col("price"))
-    place = F.row_number().over(Window.partitionBy("id", "side").orderBy(best_first))
-    return met.withColumn("_place", place).filter(F.col("_place") <= F.col("depth")).select("id", "side", "price", "qty")
+    Successive moments of a symbol form runs of 10, or more so that no symbol has over
+    ``MOST_RUNS``. A level is sent once to every run in which it was live, so a busy symbol
+    spreads over its runs. There it meets the moments only if fewer than ``depth`` better
+    levels stay for the whole run; otherwise it is in none of the answers."""
+    symbol = Window.partitionBy("symbol")
+    size = F.greatest(F.lit(10), F.count(F.lit(1)).over(symbol) / MOST_RUNS)
+    asked = moments.filter("symbol is not null").withColumn("run", F.floor((F.rank().over(symbol.orderBy("at")) - 1) / size))
+    runs = asked.groupBy("symbol", "run").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+
+    live_after = lambda at: F.col("until").isNull() | (F.col("until") > F.col(at))
+    levels = level_intervals(updates).withColumnRenamed("symbol", "_symbol").join(
+        F.broadcast(runs), (F.col("_symbol") == F.col("symbol")) & (F.col("since") <= F.col("last")) & live_after("first"))
+    whole = (F.col("since") <= F.col("first")) & live_after("last")
+    # Bids are negated, so that the lowest value is the best on both sides.
+    signed = lambda price: F.when(F.col("side") == "bid", -F.col(price)).otherwise(F.col(price))
+    levels = levels.select("symbol", "run", "side", signed("price").alias("best"), "qty", "since", "until", whole.alias("whole")).repartition("symbol", "run")
+
+    better = Window.partitionBy("symbol", "run", "side").orderBy("best").rowsBetween(Window.unboundedPreceding, -1)
+    levels = levels.withColumn("ahead", F.count_if("whole").over(better)).drop("whole")
+    met = levels.join(asked, ["symbol", "run"]).filter((F.col("ahead") < F.col("depth")) & (F.col("since") <= F.col("at")) & live_after("at"))
+    place = F.row_number().over(Window.partitionBy("symbol", "run", "id", "side").orderBy("best"))
+    return met.withColumn("place", place).filter("place <= depth").select("id", "side", signed("best").alias("price"), "qty")

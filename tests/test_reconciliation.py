@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from fixtape.operators import logs
-from fixtape.operators.book import book_depth, book_state
+from fixtape.operators.book import book_depth, book_state, books_at
 from fixtape.operators.responses import depth_ingest
 from fixtape.plans import logs as log_plans
 from fixtape.plans import responses as response_plans
@@ -128,6 +128,30 @@ def test_books_at_fetch_times_equal_single_snapshots(spark, sf01):
             assert r["same_qty"] == sum(b.get(p) == q for p, q in s.items()) and r["only_book"] == len(b.keys() - s.keys())
 
 
+
+def test_books_at_many_moments_equal_a_loop_over_the_updates(spark):
+    """Equal times, repeated updates and moments, rows without a symbol, symbols without updates and empty books."""
+    updates = spark.range(900).selectExpr(
+        "id as seq", "timestamp'2024-03-05 10:00:00' + make_interval(0,0,0,0,0,pmod(hash(id), 3000)) as ts", "timestamp'2024-03-05 10:00:00' as received_at",
+        "case when id % 40 = 0 then null when id % 7 = 0 then 'FEW' else 'MANY' end as symbol", "if(hash(id, 1) % 2 = 0, 'bid', 'ask') as side",
+        "cast(50 + hash(id, 2) % 30 as decimal(18,8)) as price", "cast(greatest(hash(id, 3) % 5, 0) as decimal(18,8)) as qty")
+    updates = updates.unionByName(updates.filter("seq % 9 = 0")).cache()
+    moments = spark.range(90).selectExpr(
+        "id", "case when id % 30 = 0 then null when id % 11 = 0 then 'NONE' when id % 5 = 0 then 'FEW' else 'MANY' end as symbol",
+        "timestamp'2024-03-05 09:00:00' + make_interval(0,0,0,0,0,90 * cast(id / 2 as int)) as at", "cast(array(3, 100, 0, 1)[id % 4] as int) as depth")
+    moments = moments.unionByName(moments.filter("id % 8 = 1"))
+    want, rows = Counter(), sorted((r for r in updates.collect() if r["symbol"]), key=lambda r: (r["ts"], r["seq"]))
+    for (i, symbol, at, depth), copies in Counter(map(tuple, moments.collect())).items():
+        book = {(r["side"], r["price"]): r["qty"] for r in rows if r["symbol"] == symbol and r["ts"] <= at}
+        for side, first in (("bid", -1), ("ask", 1)):
+            best = sorted((p for (s, p), q in book.items() if s == side and q > 0 for _ in range(copies)), key=lambda p: first * p)
+            want.update((i, side, p, book[side, p]) for p in best[:depth])
+    found = books_at(updates, moments)
+    assert Counter(map(tuple, found.collect())) == want and len(want) > 500
+    # The levels of a moment already lie together, so ranking them moves nothing.
+    assert not re.search(r"Exchange hashpartitioning\(id#", found._jdf.queryExecution().executedPlan().toString())
+
+
 class _FolderStore(DataSource):
     """A document store for tests: one file per key, replaced when it is written again."""
 
