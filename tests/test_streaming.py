@@ -15,10 +15,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fixtape.schemas import API_RESPONSES, TRADE_TICKS
+from fixtape import configure
+from fixtape.operators.feed import feed_trades
+from fixtape.schemas import API_RESPONSES, FEED_RECORDS, TRADE_TICKS
 from fixtape.streaming import jobs
 from fixtape.streaming.sinks import KeyedTable
-from fixtape.streaming.sources import log_file_stream
+from fixtape.streaming.sources import log_file_stream, table_stream
 
 
 def _land(folder: str, name: str, part: int, rows: list[tuple], schema) -> None:
@@ -198,3 +200,20 @@ def test_a_job_reads_a_table_stored_as_a_folder(spark, sf001, scratch, job, name
         pq.write_table(table.slice(start, None if part else half), os.path.join(folder, f"part-{part:05d}.parquet"))
     one, several = (sorted(map(str, getattr(jobs, job)(spark, source).collect())) for source in (sf001, scratch))
     assert several and one == several
+
+
+def test_feed_messages_are_parsed_once(spark, sf001):
+    """Made-up messages: a repeated sending time, an impossible one, none, an unreadable price and no value at all."""
+    entry = "279=0\x01269=2\x0155=AB\x01270={}\x01271=2"
+    values = [f"52=20240305-09:00:00\x0152=20240305-10:00:00\x01{entry.format('1.5')}\x01{entry.format('x')}",
+              f"52=20241305-10:00:00\x01{entry.format(3)}", entry.format(4), "52=20240305-10:00:00", "", None]
+    configure(spark)
+    records = spark.createDataFrame([("md.fix.incremental", 0, i, None, None, None if v is None else v.encode()) for i, v in enumerate(values)], FEED_RECORDS)
+    trades = feed_trades(records)
+    assert [(r["offset"], r["entry_pos"], r["ts"] and r["ts"].hour, r["price"]) for r in trades.orderBy("offset", "entry_pos").collect()] == [
+        (0, 1, 10, Decimal("1.5")), (0, 2, 10, None), (1, 1, None, Decimal(3)), (2, 1, None, Decimal(4))]
+    # Tags and values take one search each, whatever is filtered afterwards.
+    kept = trades.filter("ts is not null and symbol is not null and price is not null")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 2
+    times = jobs.feed_bar_documents(table_stream(spark, sf001, "feed_records"))._jdf.queryExecution().analyzed().toString()
+    assert max(line.count("regexp_extract_all") for line in times.splitlines()) == 2
